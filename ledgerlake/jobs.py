@@ -9,8 +9,11 @@ read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import analysis, quality, statements
+from ledgerlake.operators import analysis, files, quality, records, replies, statements
+from ledgerlake.schemas import STATUS_OK
+from ledgerlake.session import DEFAULT_RUN_TIME
 from ledgerlake.sources import read_store, read_table
 
 
@@ -146,3 +149,81 @@ def revenue_growth_by_name_key(spark: SparkSession, root: str) -> DataFrame:
 
 def company_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     return quality.company_name_clusters(read_table(spark, root, "extracted_records"))
+
+
+# Extraction replies.
+
+def _replies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "assistant_replies")
+
+
+def latest_reply(spark: SparkSession, root: str) -> DataFrame:
+    return replies.latest_reply(_replies(spark, root))
+
+
+def parse_records(spark: SparkSession, root: str) -> DataFrame:
+    return replies.parse_records(replies.latest_reply(_replies(spark, root)))
+
+
+def fallback_records(spark: SparkSession, root: str) -> DataFrame:
+    return replies.fallback_records(_replies(spark, root))
+
+
+def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    return replies.validate_records(parse_records(spark, root))
+
+
+def processing_summary(spark: SparkSession, root: str) -> DataFrame:
+    return replies.processing_summary(replies.file_records(_replies(spark, root)))
+
+
+def processing_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return replies.processing_status_counts(replies.file_records(_replies(spark, root)))
+
+
+def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    return replies.reject_reason_counts(parse_records(spark, root))
+
+
+# Exported records and the tables built from them.
+
+def _exports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "extracted_records")
+
+
+def _ok_exports(spark: SparkSession, root: str) -> DataFrame:
+    return records.latest_export_per_file(_exports(spark, root)).where(F.col("status") == STATUS_OK)
+
+
+def latest_export_per_file(spark: SparkSession, root: str) -> DataFrame:
+    return records.latest_export_per_file(_exports(spark, root))
+
+
+def build_documents(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
+    return records.build_documents(_ok_exports(spark, root), loaded_at)
+
+
+def build_income_statements(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
+    return records.build_statements(_ok_exports(spark, root), "income_statement", loaded_at)
+
+
+def build_balance_sheets(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
+    return records.build_statements(_ok_exports(spark, root), "balance_sheet", loaded_at)
+
+
+def build_cash_flows(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
+    return records.build_statements(_ok_exports(spark, root), "cash_flow", loaded_at)
+
+
+def statement_snapshots(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    return records.statement_snapshots(_ok_exports(spark, root), run_time)
+
+
+# Filing file listings.
+
+def scan_filings(spark: SparkSession, root: str) -> DataFrame:
+    return files.scan_filings(read_table(spark, root, "filing_pdfs"))
+
+
+def latest_per_file(spark: SparkSession, root: str) -> DataFrame:
+    return files.latest_per_file(files.scan_filings(read_table(spark, root, "filing_pdfs")))
