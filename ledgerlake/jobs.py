@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import analysis, files, quality, records, replies, statements
+from ledgerlake.operators import analysis, facts, files, quality, records, replies, statements
 from ledgerlake.schemas import STATUS_OK
 from ledgerlake.session import DEFAULT_RUN_TIME
 from ledgerlake.sources import read_store, read_table
@@ -227,3 +227,51 @@ def scan_filings(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_per_file(spark: SparkSession, root: str) -> DataFrame:
     return files.latest_per_file(files.scan_filings(read_table(spark, root, "filing_pdfs")))
+
+
+# Inline-XBRL report pages.
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "ixbrl_html")
+
+
+def _facts(spark: SparkSession, root: str) -> DataFrame:
+    return facts.extract_facts(_pages(spark, root))
+
+
+def numeric_facts(spark: SparkSession, root: str) -> DataFrame:
+    return facts.numeric_facts(_facts(spark, root))
+
+
+def text_facts(spark: SparkSession, root: str) -> DataFrame:
+    return facts.text_facts(_facts(spark, root))
+
+
+def all_facts(spark: SparkSession, root: str) -> DataFrame:
+    return facts.all_facts(_facts(spark, root))
+
+
+def clean_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return facts.clean_numbers(_facts(spark, root))
+
+
+def normalize_millions(spark: SparkSession, root: str) -> DataFrame:
+    return facts.normalize_millions(facts.numeric_facts(_facts(spark, root)))
+
+
+def statements_from_facts(spark: SparkSession, root: str) -> DataFrame:
+    return facts.statements_from_facts(
+        _facts(spark, root), read_table(spark, root, "concept_map"), _pages(spark, root)
+    )
+
+
+def unmapped_concepts(spark: SparkSession, root: str) -> DataFrame:
+    return facts.unmapped_concepts(_facts(spark, root), read_table(spark, root, "concept_map"))
+
+
+def field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return facts.field_coverage(statements_from_facts(spark, root))
+
+
+def conflicting_facts(spark: SparkSession, root: str) -> DataFrame:
+    return facts.conflicting_facts(_facts(spark, root), read_table(spark, root, "concept_map"))
