@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import analysis, facts, files, quality, records, replies, statements
 from ledgerlake.schemas import STATUS_OK
-from ledgerlake.session import DEFAULT_RUN_TIME
-from ledgerlake.sources import read_store, read_table
+from ledgerlake.plans import loads, reconcile, report
+from ledgerlake.session import DEFAULT_RUN_TIME, job_dir
+from ledgerlake.sources import read_store, read_table, sinks
 
 
 def _store(spark: SparkSession, root: str):
@@ -275,3 +276,50 @@ def field_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_facts(spark: SparkSession, root: str) -> DataFrame:
     return facts.conflicting_facts(_facts(spark, root), read_table(spark, root, "concept_map"))
+
+
+# Batch loads, the report and reconciliation. Outputs go under the job's shared folder.
+
+def reply_batch_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME, run_time=DEFAULT_RUN_TIME,
+                     include_fallback: bool = False) -> DataFrame:
+    return loads.reply_batch_load(
+        spark, read_table(spark, root, "filing_pdfs"), _replies(spark, root),
+        job_dir(spark, "reply_batch_load"), loaded_at, run_time, include_fallback,
+    )
+
+
+def html_batch_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    return loads.html_batch_load(
+        spark, _pages(spark, root), read_table(spark, root, "concept_map"),
+        job_dir(spark, "html_batch_load"), loaded_at, run_time,
+    )
+
+
+def legacy_records_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    return loads.legacy_records_load(spark, _exports(spark, root), job_dir(spark, "legacy_records_load"), loaded_at, run_time)
+
+
+def _report(spark: SparkSession, root: str, by_company: bool, job: str) -> DataFrame:
+    d, t = _store(spark, root)
+    out = job_dir(spark, job)
+    sinks.write_report(report.analysis_report(d, t, by_company), out)
+    cols = "row_ref string, company_name string, fiscal_year string, metric string, value double, section string"
+    if not by_company:
+        cols = cols.replace("company_name string, ", "")
+    back = spark.read.schema(cols).parquet(out)
+    first = ["section", "row_ref"] + (["company_name"] if by_company else [])
+    return back.select(*first, "fiscal_year", "metric", "value")
+
+
+def financial_analysis_report(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, True, "financial_analysis_report")
+
+
+def financial_analysis_report_global(spark: SparkSession, root: str) -> DataFrame:
+    return _report(spark, root, False, "financial_analysis_report_global")
+
+
+def html_reply_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.html_reply_reconciliation(
+        _pages(spark, root), read_table(spark, root, "concept_map"), _replies(spark, root)
+    )

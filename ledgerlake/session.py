@@ -19,7 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses ``spark.ledgerlake.output.dir`` when set, else the cluster's
     ``spark.checkpoint.dir``. Only a local session without either setting gets a
-    fresh private folder, which is then recorded in the session.
+    fresh private folder, recorded in the session as the output folder and used
+    for checkpoints too.
     """
     conf = spark.conf
     for key in (OUTPUT_CONF, CHECKPOINT_CONF):
@@ -32,8 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder on shared storage before running ledgerlake jobs"
         )
     folder = tempfile.mkdtemp(prefix="ledgerlake-")
-    conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    conf.set(OUTPUT_CONF, folder)
+    spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
     return folder
 
 
