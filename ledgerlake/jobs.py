@@ -16,6 +16,8 @@ from ledgerlake.schemas import STATUS_OK
 from ledgerlake.plans import loads, reconcile, report
 from ledgerlake.session import DEFAULT_RUN_TIME, job_dir
 from ledgerlake.sources import read_store, read_table, sinks
+from ledgerlake.streaming import facts as stream_facts
+from ledgerlake.streaming import replies as stream_replies
 
 
 def _store(spark: SparkSession, root: str):
@@ -323,3 +325,20 @@ def html_reply_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.html_reply_reconciliation(
         _pages(spark, root), read_table(spark, root, "concept_map"), _replies(spark, root)
     )
+
+
+# Streams: each source folder keeps its own checkpoint under the job folder.
+
+def stream_reply_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
+    out = job_dir(spark, f"stream_reply_load/{stream_replies.source_tag(root)}")
+    return stream_replies.stream_reply_load(spark, root, out, loaded_at)
+
+
+def stream_reply_status(spark: SparkSession, root: str) -> DataFrame:
+    out = job_dir(spark, f"stream_reply_status/{stream_replies.source_tag(root)}")
+    return stream_replies.stream_reply_status(spark, root, out)
+
+
+def stream_html_facts(spark: SparkSession, root: str) -> DataFrame:
+    out = job_dir(spark, f"stream_html_facts/{stream_replies.source_tag(root)}")
+    return stream_facts.stream_html_facts(spark, root, out)

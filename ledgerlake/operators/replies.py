@@ -154,8 +154,12 @@ def file_records(replies: DataFrame) -> DataFrame:
     take the zero-filled stand-in record. Others keep their parsed fields;
     status is ``rejected`` when any reason is recorded, else ``ok``.
     """
-    files = replies.select("file_name").distinct()
-    parsed = parse_records(latest_reply(replies))
+    return records_for(replies.select("file_name").distinct(), latest_reply(replies))
+
+
+def records_for(files: DataFrame, latest: DataFrame) -> DataFrame:
+    """Records for ``files`` (one row each) given their latest replies, if any."""
+    parsed = parse_records(latest)
     joined = files.join(parsed, "file_name", "left")
     fallback = ~F.coalesce(F.col("valid_json"), F.lit(False))
     stand_in = dict(zip(RECORD_FIELDS, _fallback_values()))
