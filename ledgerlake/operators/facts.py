@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clean_number, decode_entities, strip_markup, unicode_trim
+from ledgerlake.operators.layout import spread
 from ledgerlake.schemas import HEADER_FIELDS, METRIC_FIELDS, RECORD_FIELDS
 
 _MARK = "\u0001"
@@ -106,6 +107,8 @@ def _attrs(tag: Column) -> Column:
 
 def extract_facts(pages: DataFrame) -> DataFrame:
     """All fact elements of each page: position, type, attributes and cleaned text."""
+    if not pages.isStreaming:
+        pages = spread(pages)
     with_segs = pages.select("path", "file_name", _segments(F.col("html")).alias("segs"))
     with_kinds = with_segs.select("path", "file_name", "segs", _kinds(F.col("segs")).alias("kinds"))
     with_pairs = with_kinds.select("path", "file_name", "segs", "kinds", F.expr(_PAIR_FACTS).alias("pairs"))
