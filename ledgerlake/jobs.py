@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import analysis, facts, files, quality, records, replies, statements
+from ledgerlake.operators import analysis, extraction, facts, files, quality, records, replies, statements
 from ledgerlake.schemas import STATUS_OK
-from ledgerlake.plans import loads, reconcile, report
+from ledgerlake.plans import loads, pipeline, reconcile, report
 from ledgerlake.session import DEFAULT_RUN_TIME, job_dir
 from ledgerlake.sources import read_store, read_table, sinks
 from ledgerlake.streaming import facts as stream_facts
@@ -342,3 +342,18 @@ def stream_reply_status(spark: SparkSession, root: str) -> DataFrame:
 def stream_html_facts(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, f"stream_html_facts/{stream_replies.source_tag(root)}")
     return stream_facts.stream_html_facts(spark, root, out)
+
+
+# Filing files through an extractor (the PDF text layer unless a model is supplied).
+
+def model_reply_extraction(spark: SparkSession, root: str, extractor=None) -> DataFrame:
+    listing = read_table(spark, root, "filing_pdfs")
+    return pipeline.model_reply_extraction(listing, extractor or extraction.text_layer)
+
+
+def pdf_filings_to_report(spark: SparkSession, root: str, extractor=None, loaded_at=DEFAULT_RUN_TIME,
+                          run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    return pipeline.pdf_filings_to_report(
+        spark, read_table(spark, root, "filing_pdfs"), job_dir(spark, "pdf_filings_to_report"),
+        loaded_at, run_time, extractor or extraction.text_layer,
+    )
