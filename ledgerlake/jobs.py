@@ -150,6 +150,15 @@ def revenue_growth_by_name_key(spark: SparkSession, root: str) -> DataFrame:
     return quality.revenue_growth_by_name_key(d, t["income_statements"])
 
 
+def restated_statements(spark: SparkSession, root: str) -> DataFrame:
+    return quality.restated_statements(read_store(spark, root))
+
+
+def thousandfold_figures(spark: SparkSession, root: str) -> DataFrame:
+    d, t = _store(spark, root)
+    return quality.thousandfold_figures(d, t["income_statements"])
+
+
 def company_name_clusters(spark: SparkSession, root: str) -> DataFrame:
     return quality.company_name_clusters(read_table(spark, root, "extracted_records"))
 

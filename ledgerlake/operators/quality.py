@@ -9,6 +9,7 @@ from ledgerlake.functions import name_key
 from ledgerlake.operators.analysis import growth_from_rows
 from ledgerlake.operators.series import previous_row_by_window
 from ledgerlake.operators.statements import join_income
+from ledgerlake.schemas import SECTION_TABLES, SECTIONS
 from ledgerlake.session import shared_dir
 
 
@@ -127,3 +128,81 @@ FROM (
         WHERE regexp_full_match(fiscal_year, '[0-9]{4}'))
 ) WHERE year - prev_year > 1
 """
+
+
+def restated_statements(statements: dict[str, DataFrame]) -> DataFrame:
+    """Documents with several rows in one statement table whose figures differ.
+
+    One row per (table, document): the number of rows, the number of distinct
+    figure sets, and the earliest and latest statement ids by load time. The
+    distinct count is planned as a partial aggregate, so a document with very
+    many rows is still reduced on each task first.
+    """
+    parts = []
+    for section, table in SECTION_TABLES.items():
+        metrics = SECTIONS[section]
+        order = F.struct("created_at", "id")
+        parts.append(
+            statements[table]
+            .groupBy("document_id")
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.countDistinct(F.struct(*metrics)).cast("int").alias("versions"),
+                F.min_by("id", order).alias("first_statement_id"),
+                F.max_by("id", order).alias("last_statement_id"),
+            )
+            .where((F.col("rows") >= 2) & (F.col("versions") >= 2))
+            .select(F.lit(table).alias("table_name"), "document_id", "rows", "versions",
+                    "first_statement_id", "last_statement_id")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# A figure this many times the company's median (within the band) looks like a unit slip.
+THOUSANDFOLD_BAND = (500.0, 2000.0)
+
+
+def thousandfold_figures(documents: DataFrame, incomes: DataFrame, band=THOUSANDFOLD_BAND) -> DataFrame:
+    """Income statements whose revenue is roughly a thousand times the company's median revenue.
+
+    Medians come from a per-company ``percentile_approx`` (a mergeable sketch, so
+    a very large company is summarised on each task before the shuffle); the
+    join back is on the company name, where adaptive skew-join handling splits
+    a very large company's rows across tasks.
+    """
+    rows = join_income(documents, incomes).where(F.col("revenue").isNotNull())
+    medians = rows.groupBy("company_name").agg(
+        F.percentile_approx("revenue", 0.5, 10000).alias("company_median_revenue")
+    )
+    low, high = band
+    ratio = F.try_divide(F.col("revenue"), F.col("company_median_revenue"))
+    return (
+        rows.join(medians, "company_name")
+        .where(F.col("company_median_revenue") > 0)
+        .select("statement_id", "document_id", "company_name", "fiscal_year", "revenue",
+                "company_median_revenue", ratio.alias("ratio"))
+        .where((F.col("ratio") >= low) & (F.col("ratio") <= high))
+    )
+
+
+RESTATED_STATEMENTS_SQL = """
+SELECT table_name, document_id, rows, versions, first_statement_id, last_statement_id FROM (
+  SELECT 'income_statements' AS table_name, document_id, count(*) AS rows,
+         CAST(count(DISTINCT (revenue, operating_income, net_income)) AS INTEGER) AS versions,
+         arg_min(id, (created_at, id)) AS first_statement_id, arg_max(id, (created_at, id)) AS last_statement_id
+  FROM income_statements GROUP BY document_id
+  UNION ALL
+  SELECT 'balance_sheets', document_id, count(*),
+         CAST(count(DISTINCT (total_assets, total_liabilities, total_equity)) AS INTEGER),
+         arg_min(id, (created_at, id)), arg_max(id, (created_at, id))
+  FROM balance_sheets GROUP BY document_id
+  UNION ALL
+  SELECT 'cash_flows', document_id, count(*),
+         CAST(count(DISTINCT (operating_cash_flow, investing_cash_flow, financing_cash_flow)) AS INTEGER),
+         arg_min(id, (created_at, id)), arg_max(id, (created_at, id))
+  FROM cash_flows GROUP BY document_id
+) WHERE rows >= 2 AND versions >= 2
+"""

@@ -30,6 +30,7 @@ CASES = {
     "top_growth_companies": analysis.TOP_GROWTH_COMPANIES_SQL,
     "duplicate_company_years": quality.DUPLICATE_COMPANY_YEARS_SQL,
     "fiscal_year_gaps": quality.FISCAL_YEAR_GAPS_SQL,
+    "restated_statements": quality.RESTATED_STATEMENTS_SQL,
 }
 
 
@@ -76,3 +77,25 @@ def test_distinct_companies_estimate(spark, sf001):
         assert got[y].documents == docs
         bound = 0.05 * names if names >= 1000 else 50
         assert abs(got[y].companies - names) <= bound
+
+
+def test_thousandfold_figures(spark, sf001):
+    rows = duck(sf001).execute(
+        "SELECT i.id, d.company_name, i.revenue FROM income_statements i JOIN filing_documents d "
+        "ON i.document_id = d.id WHERE i.revenue IS NOT NULL"
+    ).fetchall()
+    by_company: dict[str, list[float]] = {}
+    for _, name, revenue in rows:
+        by_company.setdefault(name, []).append(revenue)
+    got = {r.statement_id: r for r in jobs.thousandfold_figures(spark, sf001).collect()}
+    assert got, "the sample holds thousand-fold rows"
+    for sid, r in got.items():
+        values = sorted(by_company[r.company_name])
+        assert r.company_median_revenue in values
+        assert 500 <= r.revenue / r.company_median_revenue <= 2000
+    # Every row far above a clearly positive median is found.
+    for sid, name, revenue in rows:
+        values = sorted(by_company[name])
+        median = values[(len(values) - 1) // 2]
+        if len(values) >= 5 and median > 0 and 700 <= revenue / median <= 1500:
+            assert sid in got
