@@ -165,16 +165,29 @@ def text_facts(facts: DataFrame) -> DataFrame:
 
 
 def all_facts(facts: DataFrame) -> DataFrame:
-    """Numeric and text facts together in one long table."""
-    numeric = numeric_facts(facts).select(
-        "path", "file_name", "fact_pos", F.lit(NUMERIC).alias("tag"), "name", "value_num",
-        F.lit(None).cast("string").alias("value_text"), "unit", "decimals", "attrs",
-    )
-    text = text_facts(facts).select(
-        "path", "file_name", "fact_pos", F.lit(TEXT).alias("tag"), "name",
-        F.lit(None).cast("double").alias("value_num"), "value_text", "unit", "decimals", "attrs",
-    )
-    return numeric.unionByName(text)
+    """Numeric and text facts together in one long table, from one pass over the facts."""
+    return fact_rows(facts).drop("value_millions")
+
+
+def fact_rows(facts: DataFrame) -> DataFrame:
+    """Kept facts with their cleaned value and, for amounts, the value in millions.
+
+    One projection serves both fact types, so the page extraction upstream runs
+    once however many of these columns a job uses.
+    """
+    is_num = F.col("tag") == NUMERIC
+    value = clean_number(F.col("text"))
+    millions = _millions(value)
+    return facts.select(
+        "path", "file_name", "fact_pos", "tag",
+        _attr_or("name", "Unknown").alias("name"),
+        F.when(is_num, value).alias("value_num"),
+        F.when(~is_num, F.col("text")).alias("value_text"),
+        F.when(is_num, _attr_or("unitref", "Unknown")).otherwise(F.lit("N/A")).alias("unit"),
+        F.when(is_num, _attr_or("decimals", "Unknown")).otherwise(F.lit("N/A")).alias("decimals"),
+        "attrs",
+        F.when(is_num, millions).alias("value_millions"),
+    ).where(~is_num | F.col("value_num").isNotNull())
 
 
 def clean_numbers(facts: DataFrame) -> DataFrame:
@@ -185,18 +198,26 @@ def clean_numbers(facts: DataFrame) -> DataFrame:
     )
 
 
+def _scale() -> Column:
+    """Integer ``scale`` attribute: 0 when absent, null when not an integer."""
+    raw = F.element_at(F.col("attrs"), F.lit("scale"))
+    return F.when(raw.isNull(), F.lit(0)).when(raw.rlike(r"^\s*[-+]?[0-9]+\s*$"), F.trim(raw).try_cast("int"))
+
+
+def _negative() -> Column:
+    return F.coalesce(F.element_at(F.col("attrs"), F.lit("sign")) == "-", F.lit(False))
+
+
+def _millions(value: Column) -> Column:
+    amount = value * F.pow(F.lit(10.0), _scale()) / F.lit(1e6)
+    return F.when(_negative(), -amount).otherwise(amount)
+
+
 def normalize_millions(numeric: DataFrame) -> DataFrame:
     """Amounts in millions of USD: ``value * 10^scale / 10^6``, negated for ``sign="-"``."""
-    raw_scale = F.element_at(F.col("attrs"), F.lit("scale"))
-    scale = F.when(raw_scale.isNull(), F.lit(0)).when(
-        raw_scale.rlike(r"^\s*[-+]?[0-9]+\s*$"), F.trim(raw_scale).try_cast("int")
-    )
-    negative = F.coalesce(F.element_at(F.col("attrs"), F.lit("sign")) == "-", F.lit(False))
-    millions = F.col("value_num") * F.pow(F.lit(10.0), F.col("scale")) / F.lit(1e6)
-    return (
-        numeric.select("path", "file_name", "fact_pos", "name", "value_num", scale.alias("scale"),
-                       negative.alias("negative"))
-        .withColumn("value_millions", F.when(F.col("negative"), -millions).otherwise(millions))
+    return numeric.select(
+        "path", "file_name", "fact_pos", "name", "value_num", _scale().alias("scale"),
+        _negative().alias("negative"), _millions(F.col("value_num")).alias("value_millions"),
     )
 
 
@@ -205,18 +226,19 @@ def concept_fields(concept_map: DataFrame) -> DataFrame:
     return concept_map.select("name", "field").distinct()
 
 
-def mapped_candidates(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
-    """Facts that can fill a record field: (path, file_name, field, fact_pos, num, text)."""
-    fields = F.broadcast(concept_fields(concept_map)) if _small(concept_map) else concept_fields(concept_map)
-    amounts = normalize_millions(numeric_facts(facts)).select(
-        "path", "file_name", "name", "fact_pos", F.col("value_millions").alias("num"),
-        F.lit(None).cast("string").alias("text"),
-    ).join(fields.where(F.col("field").isin(*METRIC_FIELDS)), "name")
-    texts = text_facts(facts).select(
-        "path", "file_name", "name", "fact_pos", F.lit(None).cast("double").alias("num"),
-        F.col("value_text").alias("text"),
-    ).join(fields.where(F.col("field").isin(*HEADER_FIELDS)), "name")
-    return amounts.unionByName(texts)
+def fields_by_name(concept_map: DataFrame) -> DataFrame:
+    """One row per concept name with the record fields it feeds.
+
+    The map is a fixed vocabulary; it is broadcast only after a bounded count
+    shows it is small, and joined normally otherwise.
+    """
+    by_name = concept_fields(concept_map).groupBy("name").agg(F.collect_set("field").alias("fields"))
+    return F.broadcast(by_name) if _small(concept_map) else by_name
+
+
+def mapped_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
+    """Kept facts with the fields their name maps to (null when unmapped)."""
+    return fact_rows(facts).join(fields_by_name(concept_map), "name", "left")
 
 
 CONCEPT_MAP_BROADCAST_ROWS = 100_000
@@ -228,23 +250,30 @@ def _small(df: DataFrame, limit: int = CONCEPT_MAP_BROADCAST_ROWS) -> bool:
 
 
 def statements_from_facts(facts: DataFrame, concept_map: DataFrame, pages: DataFrame) -> DataFrame:
-    """The twelve-field record of every page: first mapped fact per field by position."""
-    candidates = mapped_candidates(facts, concept_map)
-    chosen = (
-        candidates.groupBy("path")
-        .pivot("field", list(RECORD_FIELDS))
-        .agg(F.min_by(F.struct("num", "text"), F.col("fact_pos")))
+    """The twelve-field record of every page: the first mapped fact per field by position.
+
+    One aggregate per page picks, for every field, the value at the smallest
+    position among the facts mapped to it (amounts for metrics, text for
+    headers). All facts of a page come from one input row and so one task, so
+    the partial aggregate already completes each page and only one row per page
+    is shuffled.
+    """
+    mapped = mapped_facts(facts, concept_map)
+    fields = F.col("fields")
+    is_num = F.col("tag") == NUMERIC
+    picks = [
+        F.min_by("value_millions", F.when(is_num & F.array_contains(fields, m), F.col("fact_pos"))).alias(m)
+        for m in METRIC_FIELDS
+    ] + [
+        F.min_by("value_text", F.when(~is_num & F.array_contains(fields, h), F.col("fact_pos"))).alias(h)
+        for h in HEADER_FIELDS
+    ]
+    per_page = mapped.groupBy("path").agg(
+        F.count(F.when(fields.isNotNull(), F.lit(1))).cast("int").alias("mapped_facts"), *picks
     )
-    names = concept_fields(concept_map).select("name").distinct()
-    in_map = all_facts(facts).join(names, "name", "left_semi").groupBy("path").agg(
-        F.count(F.lit(1)).cast("int").alias("mapped_facts")
-    )
-    base = pages.select("path", "file_name")
-    out = base.join(chosen, "path", "left").join(in_map, "path", "left")
+    out = pages.select("path", "file_name").join(per_page, "path", "left")
     return out.select(
-        "path", "file_name",
-        *[F.col(f)["text"].alias(f) for f in HEADER_FIELDS],
-        *[F.col(f)["num"].alias(f) for f in METRIC_FIELDS],
+        "path", "file_name", *HEADER_FIELDS, *METRIC_FIELDS,
         F.coalesce(F.col("mapped_facts"), F.lit(0)).alias("mapped_facts"),
     )
 
@@ -274,13 +303,16 @@ def field_coverage(records: DataFrame) -> DataFrame:
 
 def conflicting_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     """Page and metric pairs with two or more distinct candidate amounts."""
-    amounts = mapped_candidates(facts, concept_map).where(F.col("field").isin(*METRIC_FIELDS))
+    amounts = mapped_facts(facts, concept_map).where(F.col("tag") == NUMERIC).select(
+        "path", "fact_pos", "value_millions",
+        F.explode(F.filter("fields", lambda f: f.isin(*METRIC_FIELDS))).alias("field"),
+    )
     return (
         amounts.groupBy("path", "field")
         .agg(
-            F.count("num").cast("int").alias("facts"),
-            F.countDistinct("num").cast("int").alias("distinct_values"),
-            F.min_by(F.col("num"), F.col("fact_pos")).alias("chosen_value"),
+            F.count("value_millions").cast("int").alias("facts"),
+            F.countDistinct("value_millions").cast("int").alias("distinct_values"),
+            F.min_by(F.col("value_millions"), F.col("fact_pos")).alias("chosen_value"),
         )
         .where(F.col("distinct_values") >= 2)
     )

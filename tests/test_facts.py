@@ -93,3 +93,56 @@ def test_records_from_facts_take_first_mapped_fact(spark, sf001):
     for c in conflicts:
         assert getattr(chosen[c.path], c.field) == c.chosen_value
         assert c.distinct_values >= 2
+
+
+def _brute_records(folder: str) -> dict:
+    con = duckdb.connect()
+    fields_of: dict[str, set] = {}
+    for name, field in con.execute(f"SELECT name, field FROM '{folder}/concept_map.parquet'").fetchall():
+        fields_of.setdefault(name, set()).add(field)
+    metrics = ("revenue", "operating_income", "net_income", "total_assets", "total_liabilities", "total_equity",
+               "operating_cash_flow", "investing_cash_flow", "financing_cash_flow")
+    headers = ("company_name", "fiscal_year", "document_type")
+    out = {}
+    for path, page in con.execute(f"SELECT path, html FROM '{folder}/ixbrl_html.parquet'").fetchall():
+        rec = dict.fromkeys(metrics + headers)
+        seen = set()
+        mapped = 0
+        for f in extract(page):
+            name = f["attrs"].get("name", "Unknown")
+            if f["tag"] == "nonfraction":
+                value = clean(f["text"])
+                if value is None:
+                    continue
+                raw_scale = f["attrs"].get("scale")
+                scale = 0 if raw_scale is None else (int(raw_scale) if raw_scale.strip().lstrip("+-").isdigit() else None)
+                millions = None if scale is None else value * 10.0 ** scale / 1e6
+                if millions is not None and f["attrs"].get("sign") == "-":
+                    millions = -millions
+                candidate = (metrics, millions)
+            else:
+                candidate = (headers, f["text"])
+            if name in fields_of:
+                mapped += 1
+            for field in fields_of.get(name, ()):
+                if field in candidate[0] and field not in seen:
+                    seen.add(field)
+                    rec[field] = candidate[1]
+        rec["mapped_facts"] = mapped
+        out[path] = rec
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_records_match_plain_python(spark, data_dir, which):
+    folder = f"{data_dir}/{which}"
+    expected = _brute_records(folder)
+    got = {r.path: r.asDict() for r in jobs.statements_from_facts(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for path, rec in expected.items():
+        for k, v in rec.items():
+            g = got[path][k]
+            if isinstance(v, float) and g is not None:
+                assert abs(g - v) <= 1e-9 * max(1.0, abs(v)), (path, k, g, v)
+            else:
+                assert g == v, (path, k, g, v)
