@@ -163,6 +163,15 @@ def top_growth_companies(documents: DataFrame, incomes: DataFrame, k: int = 10)
     )
 
 
+def order_by_year(df: DataFrame, by: Sequence[str] = COMPANY) -> DataFrame:
+    """Rows in series order (``by`` columns, then fiscal year as text) for a readable report.
+
+    A global sort: Spark range-partitions on the keys, so no task holds more
+    than its share even when one company is very large.
+    """
+    return df.orderBy(*by, "fiscal_year")
+
+
 def revenue_quantiles_by_year(documents: DataFrame, incomes: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of revenue per fiscal year.
 
