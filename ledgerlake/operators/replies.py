@@ -69,7 +69,7 @@ def parse_json_value(text: Column) -> tuple[Column, Column]:
     of the text and of the parsed value are also compared, and the text must end
     where a JSON value can end.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = unicode_trim(text)
     value = F.try_parse_json(trimmed)
     same_structure = _skeleton_length(trimmed) == _skeleton_length(F.to_json(value))
     ends_value = trimmed.rlike(r'[}\]"0-9el]$')

@@ -10,6 +10,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.ledgerlake.output.dir"
 
+# Settings the jobs are designed around; apply them when building a cluster session.
+# Adaptive execution picks join strategies from runtime sizes, coalesces small
+# shuffle partitions and splits a skewed join key's partition across tasks.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 # Load time used when a job is run without one, so reruns produce equal rows.
 DEFAULT_RUN_TIME = dt.datetime(2027, 1, 1, 0, 0, 0)
 

@@ -136,7 +136,7 @@ def _reject_constant(_):
 
 def brute_parse(text: str):
     try:
-        value = json.loads(text.strip(" \t\n\r"), object_pairs_hook=_no_dup, parse_constant=_reject_constant)
+        value = json.loads(text.strip(), object_pairs_hook=_no_dup, parse_constant=_reject_constant)
     except ValueError:
         return False, {}, []
     if not isinstance(value, dict):
