@@ -63,3 +63,33 @@ def test_files_to_report_with_a_stub_model(spark, out_dir):
     assert [(r.company_name, r.fiscal_year, r.value) for r in growth] == [("Acme", "2021", 50.0)]
     store = read_store(spark, f"{out_dir}/load/store")
     assert store["filing_documents"].count() == 2
+
+
+def test_run_pipeline_over_folders(spark, out_dir):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="ledgerlake-pipeline-")
+    record = {
+        "document_info": {"company_name": "Acme", "fiscal_year": "2020", "document_type": "10-K"},
+        "income_statement": {"revenue": 100, "operating_income": 10, "net_income": 5},
+        "balance_sheet": {"total_assets": 50, "total_liabilities": 20, "total_equity": 30},
+        "cash_flow": {"operating_cash_flow": 8, "investing_cash_flow": -2, "financing_cash_flow": -1},
+    }
+    with open(os.path.join(folder, "acme-20201231.pdf"), "wb") as fh:
+        fh.write(fake_pdf(json.dumps(record)))
+    with open(os.path.join(folder, "broken-20201231.pdf"), "wb") as fh:
+        fh.write(b"%PDF-1.4 truncated")
+    recs = {r.file_name: r.status for r in pipeline.run_pipeline(spark, folder, out_dir, RUN, RUN).collect()}
+    assert recs == {"acme-20201231.pdf": "ok", "broken-20201231.pdf": "fallback"}
+    page_dir = tempfile.mkdtemp(prefix="ledgerlake-pages-")
+    # A made-up inline-XBRL page for the test.
+    with open(os.path.join(page_dir, "acme-20201231.htm"), "w", encoding="utf-8") as fh:
+        fh.write('<ix:nonNumeric name="doc:Name">Acme</ix:nonNumeric><ix:nonNumeric name="doc:Year">2020</ix:nonNumeric>'
+                 '<ix:nonNumeric name="doc:Type">10-K</ix:nonNumeric><ix:nonFraction name="fin:Revenue" scale="6">'
+                 '1,500</ix:nonFraction>')
+    cmap = spark.createDataFrame([("doc:Name", "company_name"), ("doc:Year", "fiscal_year"), ("doc:Type", "document_type"),
+                                  ("fin:Revenue", "revenue")], "name string, field string")
+    html = pipeline.run_pipeline(spark, page_dir, tempfile.mkdtemp(prefix="ledgerlake-out-"), RUN, RUN, concept_map=cmap)
+    row = html.collect()[0]
+    assert (row.status, row.company_name, row.revenue) == ("ok", "Acme", 1500.0)
