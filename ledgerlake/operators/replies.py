@@ -31,22 +31,27 @@ _STRUCTURAL = r"[^{}\[\]:,]"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def latest_reply(replies: DataFrame) -> DataFrame:
-    """Latest assistant message per file: greatest seq, then created_at, then message_id.
+def latest_by_file(replies: DataFrame) -> DataFrame:
+    """Every file named in the replies with its latest assistant message (nulls if none).
 
-    Redelivered copies are identical rows, so a max over the ordering key needs no
-    de-duplication; the aggregate is partial, so a file with many messages is
-    reduced on each task before the shuffle.
+    Latest means greatest seq, then created_at, then message_id. Redelivered
+    copies are identical rows, so a max over that key needs no de-duplication,
+    and the aggregate is partial: a file with many messages is reduced on each
+    task before the shuffle, which moves one row per file per task.
     """
-    key = F.struct("seq", "created_at", "message_id")
+    key = F.when(F.col("role") == "assistant", F.struct("seq", "created_at", "message_id"))
     return (
-        replies.where(F.col("role") == "assistant")
-        .groupBy("file_name")
+        replies.groupBy("file_name")
         .agg(F.max_by(F.struct("message_id", "seq", "created_at", "text"), key).alias("_m"))
         .select("file_name", "_m.message_id", "_m.seq", "_m.created_at", "_m.text")
     )
 
 
+def latest_reply(replies: DataFrame) -> DataFrame:
+    """Latest assistant message per file, for files that have one."""
+    return latest_by_file(replies).where(F.col("message_id").isNotNull())
+
+
 def _skeleton_length(text: Column) -> Column:
     """Number of structural characters outside string literals."""
     return F.length(F.regexp_replace(F.regexp_replace(text, _JSON_STRING, ""), _STRUCTURAL, ""))
@@ -154,21 +159,20 @@ def file_records(replies: DataFrame) -> DataFrame:
     take the zero-filled stand-in record. Others keep their parsed fields;
     status is ``rejected`` when any reason is recorded, else ``ok``.
     """
-    return records_for(replies.select("file_name").distinct(), latest_reply(replies))
+    return records_from_latest(latest_by_file(replies))
 
 
-def records_for(files: DataFrame, latest: DataFrame) -> DataFrame:
-    """Records for ``files`` (one row each) given their latest replies, if any."""
+def records_from_latest(latest: DataFrame) -> DataFrame:
+    """Records from one row per file holding its latest reply ``text`` (null when none)."""
     parsed = parse_records(latest)
-    joined = files.join(parsed, "file_name", "left")
-    fallback = ~F.coalesce(F.col("valid_json"), F.lit(False))
+    fallback = ~F.col("valid_json")
     stand_in = dict(zip(RECORD_FIELDS, _fallback_values()))
     status = (
         F.when(fallback, F.lit(STATUS_FALLBACK))
         .when(F.size("reasons") > 0, F.lit(STATUS_REJECTED))
         .otherwise(F.lit(STATUS_OK))
     )
-    return joined.select(
+    return parsed.select(
         "file_name",
         fallback.alias("is_fallback"),
         status.alias("status"),

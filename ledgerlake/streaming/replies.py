@@ -39,22 +39,9 @@ def source_tag(root: str) -> str:
     return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
 
 
-def latest_state(messages: DataFrame) -> DataFrame:
-    """Streaming aggregate: per file, the latest assistant message (or null)."""
-    is_reply = F.col("role") == "assistant"
-    return messages.groupBy("file_name").agg(
-        F.max_by(
-            F.struct("message_id", "seq", "created_at", "text"),
-            F.when(is_reply, F.struct("seq", "created_at", "message_id")),
-        ).alias("m")
-    )
-
-
 def _write_changes(out_root: str):
     def write(changed: DataFrame, epoch: int) -> None:
-        files = changed.select("file_name")
-        latest = changed.where(F.col("m").isNotNull()).select("file_name", "m.text")
-        recs = replies.records_for(files, latest)
+        recs = replies.records_from_latest(changed.select("file_name", "text"))
         rows = recs.select(
             "file_name", "status",
             F.when(F.col("status") == STATUS_OK, stable_document_id(F.col("file_name"))).alias("document_id"),
@@ -77,7 +64,7 @@ def run_reply_stream(spark: SparkSession, root: str, out_root: str, files_per_ba
     """Consume every reply file available now, committing one change set per micro-batch."""
     messages = stream_table(spark, root, "assistant_replies", files_per_batch)
     query = (
-        latest_state(messages)
+        replies.latest_by_file(messages)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_root}/checkpoint")
         .foreachBatch(_write_changes(out_root))
