@@ -1,8 +1,8 @@
 """The report metrics over the stored tables.
 
 Company series compare rows with the same ``company_name`` exactly as stored;
-the ``*_global`` variants use one series over all filings, as the original
-single-company report did. Every growth figure divides by the signed previous
+the ``*_global`` variants use one series over all filings, which suits a
+store that holds a single company. Every growth figure divides by the signed previous
 value; ``pct`` gives null for a zero or null operand.
 """
 

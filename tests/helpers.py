@@ -29,7 +29,7 @@ def store(spark: SparkSession, rows: list[tuple]) -> tuple[DataFrame, dict[str,
     return tables["filing_documents"], tables
 
 
-# The three filings of the original report's checked-in run (amounts in millions).
+# Three annual filings of one company with known report values (amounts in millions).
 GOLDEN = [
     record("aapl-20200926.pdf", "Apple Inc.", "2020", revenue=274515.0, operating_income=66388.0,
            net_income=57411.0, total_assets=323888.0, total_liabilities=258549.0, total_equity=65339.0,

@@ -1,4 +1,4 @@
-"""Report metrics on the original report's three filings and on edge cases."""
+"""Report metrics on three filings with known results and on edge cases."""
 
 from __future__ import annotations
 
