@@ -203,11 +203,16 @@ def processing_status_counts(records: DataFrame) -> DataFrame:
 
 
 def reject_reason_counts(parsed: DataFrame) -> DataFrame:
-    """Rejected files per reason; a file with several reasons counts under each."""
+    """Rejected files per reason; a file with several reasons counts under each.
+
+    Only valid replies that are refused carry reasons, so exploding the reason
+    lists needs no status filter. ``explode_outer`` and a filter on the exploded
+    value keep the planner from inferring a non-empty-list filter below the
+    parse, which would evaluate the parse twice.
+    """
     return (
-        validate_records(parsed)
-        .where(~F.col("accepted"))
-        .select(F.explode("reasons").alias("reason"))
+        parsed.select(F.explode_outer("reasons").alias("reason"))
+        .where(F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("files"))
     )
