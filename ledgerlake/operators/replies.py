@@ -66,19 +66,31 @@ def _is_object(value: Column) -> Column:
     return F.coalesce(_kind(value).startswith("OBJECT"), F.lit(False))
 
 
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+
+
 def parse_json_value(text: Column) -> tuple[Column, Column]:
     """(variant, valid): the text must be exactly one JSON value after trimming.
 
     ``try_parse_json`` rejects truncation, fences, prose and repeated keys but
-    ignores trailing text after the first value, so the structural characters
-    of the text and of the parsed value are also compared, and the text must end
-    where a JSON value can end.
+    ignores anything after the first complete value. So the text must also end
+    where a value of the parsed type ends (``}`` for an object, ``]`` for an
+    array, ``"`` for a string; a number or literal must be the whole text), and
+    its structural characters outside strings must be exactly those of the
+    parsed value.
     """
     trimmed = unicode_trim(text)
     value = F.try_parse_json(trimmed)
+    kind = F.schema_of_variant(value)
     same_structure = _skeleton_length(trimmed) == _skeleton_length(F.to_json(value))
-    ends_value = trimmed.rlike(r'[}\]"0-9el]$')
-    valid = value.isNotNull() & same_structure & ends_value
+    ends_right = (
+        F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
+        .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
+        .when(kind == "STRING", trimmed.startswith('"') & trimmed.endswith('"'))
+        .when(kind.rlike(_NUMBER_TYPE), trimmed.rlike(_JSON_NUMBER))
+        .otherwise(trimmed.isin("true", "false", "null"))
+    )
+    valid = value.isNotNull() & same_structure & ends_right
     return value, F.coalesce(valid, F.lit(False))
 
 

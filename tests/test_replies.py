@@ -60,6 +60,10 @@ THREADS = {
     "bool.pdf": [(2, "assistant", variant(income_statement__revenue=True))],
     "escapes.pdf": [(2, "assistant", '  ' + variant(document_info__company_name="Café & Co") + '\n')],
     "late_lower_seq.pdf": [(3, "assistant", json.dumps(GOOD)), (2, "assistant", "broken")],
+    "trailing_word.pdf": [(2, "assistant", json.dumps(GOOD) + "\n\nHope this is useful")],
+    "trailing_brace.pdf": [(2, "assistant", json.dumps(GOOD) + "}")],
+    "number.pdf": [(2, "assistant", "12 13")],
+    "string.pdf": [(2, "assistant", '"just text"')],
 }
 
 EXPECTED = {
@@ -68,7 +72,8 @@ EXPECTED = {
     "broken_latest.pdf": "fallback", "draft_first.pdf": "ok", "list.pdf": "rejected", "null.pdf": "rejected",
     "obj.pdf": "rejected", "null_company.pdf": "rejected", "no_section.pdf": "rejected", "no_key.pdf": "rejected",
     "null_metric.pdf": "ok", "numbers.pdf": "ok", "commas.pdf": "rejected", "bool.pdf": "rejected",
-    "escapes.pdf": "ok", "late_lower_seq.pdf": "ok",
+    "escapes.pdf": "ok", "late_lower_seq.pdf": "ok", "trailing_word.pdf": "fallback",
+    "trailing_brace.pdf": "fallback", "number.pdf": "fallback", "string.pdf": "rejected",
 }
 
 
