@@ -336,20 +336,28 @@ def html_reply_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Streams: each source folder keeps its own checkpoint under the job folder.
+# Streams: each source folder keeps its own checkpoint under the job folder, in a
+# folder named for the state layout so a changed layout starts a new checkpoint.
+
+STREAM_STATE_VERSION = "v1"
+
+
+def _stream_dir(spark: SparkSession, job: str, root: str) -> str:
+    return job_dir(spark, f"{job}/{STREAM_STATE_VERSION}/{stream_replies.source_tag(root)}")
+
 
 def stream_reply_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME) -> DataFrame:
-    out = job_dir(spark, f"stream_reply_load/{stream_replies.source_tag(root)}")
+    out = _stream_dir(spark, "stream_reply_load", root)
     return stream_replies.stream_reply_load(spark, root, out, loaded_at)
 
 
 def stream_reply_status(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, f"stream_reply_status/{stream_replies.source_tag(root)}")
+    out = _stream_dir(spark, "stream_reply_status", root)
     return stream_replies.stream_reply_status(spark, root, out)
 
 
 def stream_html_facts(spark: SparkSession, root: str) -> DataFrame:
-    out = job_dir(spark, f"stream_html_facts/{stream_replies.source_tag(root)}")
+    out = _stream_dir(spark, "stream_html_facts", root)
     return stream_facts.stream_html_facts(spark, root, out)
 
 
