@@ -17,8 +17,6 @@ from ledgerlake.schemas import (
     FALLBACK_HEADER,
     FALLBACK_METRIC,
     HEADER_FIELDS,
-    METRIC_FIELDS,
-    RECORD_FIELDS,
     SECTION_TABLES,
     SECTIONS,
     STATUS_FALLBACK,
@@ -121,11 +119,6 @@ def statement_snapshots(ok_records: DataFrame, run_time: dt.datetime) -> DataFra
     return out.withColumn("run_ts", F.lit(run_stamp(run_time)))
 
 
-def keyed_status(records: DataFrame) -> Column:
-    """Stable document id for ``ok`` records, else null."""
-    return F.when(F.col("status") == STATUS_OK, stable_document_id(F.col("file_name")))
-
-
 LATEST_EXPORT_PER_FILE_SQL = """
 SELECT file_name, exported_at, exports,
   CASE WHEN coalesce(company_name = 'Unknown' AND fiscal_year = '2023' AND document_type = '10-K'
