@@ -112,3 +112,13 @@ def test_report_gathers_every_section(spark, sf001):
     glob_rep = jobs.financial_analysis_report_global(spark, sf001)
     assert "company_name" not in glob_rep.columns
     assert glob_rep.where("section = 'revenue_growth'").count() == jobs.revenue_growth_global(spark, sf001).count()
+
+
+def test_html_batch_takes_greatest_path_per_name(spark, sf001):
+    import duckdb
+
+    expected = dict(duckdb.connect().execute(
+        f"SELECT file_name, max(path) FROM '{sf001}/ixbrl_html.parquet' GROUP BY file_name").fetchall())
+    got = {r.file_name: r.path for r in loads.html_batch_records(
+        read_table(spark, sf001, "ixbrl_html"), read_table(spark, sf001, "concept_map")).collect()}
+    assert got == expected
