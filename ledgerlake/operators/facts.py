@@ -27,7 +27,8 @@ _COMMENT = r"(?s)<!--.*?-->"
 _SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
 _STYLE = r"(?is)<style\b[^>]*>.*?</style\s*>"
 _FACT_TAG = r"(?i)(<\s*/?\s*ix:non(?:fraction|numeric)\b[^>]*>)"
-_ATTR = r"""([A-Za-z_:][-A-Za-z0-9_:.]*)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# name = value, the value double-quoted, single-quoted or bare; group 1 is the name, group 3 the value.
+_ATTR = r"""([A-Za-z_:][-A-Za-z0-9_:.]*)\s*=\s*(["']?)((?<=")[^"]*|(?<=')[^']*|(?<!["'])[^\s"'>]+)\2"""
 
 NUMERIC = "nonfraction"
 TEXT = "nonnumeric"
@@ -89,20 +90,24 @@ def _kinds(segs: Column) -> Column:
 
 
 def _attrs(tag: Column) -> Column:
-    """Attribute map with lower-cased names and raw values; a repeated name keeps the last value."""
-    names = F.transform(F.regexp_extract_all(tag, F.lit(_ATTR), 1), lambda n: F.lower(n))
-    values = F.zip_with(
-        F.zip_with(F.regexp_extract_all(tag, F.lit(_ATTR), 2), F.regexp_extract_all(tag, F.lit(_ATTR), 3),
-                   lambda a, b: F.concat(a, b)),
-        F.regexp_extract_all(tag, F.lit(_ATTR), 4),
-        lambda a, b: F.concat(a, b),
-    )
-    entries = F.arrays_zip(names.alias("k"), values.alias("v"))
+    """Attribute map with lower-cased names and raw values; a repeated name keeps the last value.
+
+    Names are lower-cased with one native pass over the joined list; the
+    de-duplicating lambda runs only for the rare tag that repeats a name.
+    """
+    names = F.regexp_extract_all(tag, F.lit(_ATTR), 1)
+    values = F.regexp_extract_all(tag, F.lit(_ATTR), 3)
+    lowered = F.split(F.lower(F.array_join(names, _MARK)), _MARK)
+    entries = F.arrays_zip(lowered.alias("k"), values.alias("v"))
     last_only = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda x: x["k"] == e["k"]),
     )
-    return F.map_from_entries(last_only)
+    return (
+        F.when(F.size(names) == 0, F.create_map().cast("map<string,string>"))
+        .when(F.size(F.array_distinct(lowered)) == F.size(lowered), F.map_from_arrays(lowered, values))
+        .otherwise(F.map_from_entries(last_only))
+    )
 
 
 def extract_facts(pages: DataFrame) -> DataFrame:

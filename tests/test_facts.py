@@ -146,3 +146,13 @@ def test_records_match_plain_python(spark, data_dir, which):
                 assert abs(g - v) <= 1e-9 * max(1.0, abs(v)), (path, k, g, v)
             else:
                 assert g == v, (path, k, g, v)
+
+
+def test_attribute_quoting_styles(spark):
+    # A made-up tag mixing quote styles, a bare value, an empty value and a repeated name.
+    page = ('<ix:nonFraction name="fin:A" unitRef=\'usd\' decimals=-3 scale="" '
+            'contextRef="c=1" NAME="fin:B">7</ix:nonFraction>')
+    pages = spark.createDataFrame([("f/q.htm", "q.htm", page)], "path string, file_name string, html string")
+    attrs = facts.extract_facts(pages).collect()[0].attrs
+    assert attrs == {"name": "fin:B", "unitref": "usd", "decimals": "-3", "scale": "", "contextref": "c=1"}
+    assert attrs == extract(page)[0]["attrs"]
