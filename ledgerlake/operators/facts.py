@@ -23,9 +23,9 @@ from ledgerlake.operators.layout import spread
 from ledgerlake.schemas import HEADER_FIELDS, METRIC_FIELDS, RECORD_FIELDS
 
 _MARK = "\u0001"
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
-_STYLE = r"(?is)<style\b[^>]*>.*?</style\s*>"
+# Everything that never holds facts, removed in one left-to-right pass: comments,
+# script and style blocks, and the marker character used to cut the page.
+_NOT_CONTENT = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|\x01"
 _FACT_TAG = r"(?i)(<\s*/?\s*ix:non(?:fraction|numeric)\b[^>]*>)"
 # name = value, the value double-quoted, single-quoted or bare; group 1 is the name, group 3 the value.
 _ATTR = r"""([A-Za-z_:][-A-Za-z0-9_:.]*)\s*=\s*(["']?)((?<=")[^"]*|(?<=')[^']*|(?<!["'])[^\s"'>]+)\2"""
@@ -38,9 +38,7 @@ FACT_COLUMNS = ("path", "file_name", "fact_pos", "tag", "name", "value_num", "va
 
 def _segments(html: Column) -> Column:
     """The page cut before every fact tag; element 1 is the text before the first one."""
-    cleaned = F.regexp_replace(html, _MARK, "")
-    for pattern in (_COMMENT, _SCRIPT, _STYLE):
-        cleaned = F.regexp_replace(cleaned, pattern, "")
+    cleaned = F.regexp_replace(html, _NOT_CONTENT, "")
     return F.split(F.regexp_replace(cleaned, _FACT_TAG, _MARK + "$1"), _MARK)
 
 
