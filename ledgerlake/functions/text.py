@@ -2,15 +2,8 @@
 
 from __future__ import annotations
 
-import re
-import sys
-import unicodedata
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Unicode white space at either end (Java's Unicode-aware \s includes the no-break space).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -41,27 +34,15 @@ def decode_entities(text: Column) -> Column:
     ).otherwise(text)
 
 
-# Python workers may not have this package installed: ship the helpers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_PUNCT = re.compile(r"[.,]")
-_SPACES = re.compile(r"\s+")
-
-
-def name_key_text(name: str | None) -> str | None:
-    """NFKC, case-fold, drop '.' and ',', collapse white space runs, trim."""
-    if name is None:
-        return None
-    key = unicodedata.normalize("NFKC", name).casefold()
-    key = _PUNCT.sub("", key)
-    return _SPACES.sub(" ", key).strip()
-
-
-@F.pandas_udf(StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(name_key_text, na_action="ignore")
+def _icu(cls: str, method: str, *args: Column) -> Column:
+    """A static ICU4J method (bundled with Spark for collations), called on the JVM."""
+    return F.call_function("reflect", F.lit(cls), F.lit(method), *args)
 
 
 def name_key(company_name: Column) -> Column:
-    """Spelling-insensitive company key; Spark has no Unicode NFKC built-in."""
-    return _name_key_udf(company_name)
+    """Spelling-insensitive company key: NFKC, full case folding, '.' and ',' removed,
+    white-space runs (no-break spaces included) collapsed to one space, trimmed."""
+    nfkc = _icu("com.ibm.icu.text.Normalizer", "compose", company_name, F.lit(True))
+    folded = _icu("com.ibm.icu.lang.UCharacter", "foldCase", nfkc, F.lit(True))
+    spaced = F.regexp_replace(F.regexp_replace(folded, "[.,]", ""), r"(?U)\s+", " ")
+    return F.when(company_name.isNotNull(), unicode_trim(spaced))

@@ -50,9 +50,8 @@ def fiscal_year_gaps(documents: DataFrame) -> DataFrame:
 def company_name_variants(documents: DataFrame) -> DataFrame:
     """Name keys (case, spacing, '.' and ',' ignored) with two or more stored spellings.
 
-    Documents are first reduced to one row per distinct spelling, so the key is
-    computed once per spelling and the per-key list is bounded by spellings,
-    not by documents.
+    Documents are first reduced to one row per distinct spelling (a partial
+    aggregate), so the per-key list is bounded by spellings, not by documents.
     """
     spellings = documents.groupBy("company_name").agg(F.count(F.lit(1)).alias("_docs"))
     keyed = spellings.withColumn("name_key", name_key(F.col("company_name")))
@@ -69,10 +68,8 @@ def company_name_variants(documents: DataFrame) -> DataFrame:
 
 def revenue_growth_by_name_key(documents: DataFrame, incomes: DataFrame) -> DataFrame:
     """Revenue growth with one series per normalised company name."""
-    spellings = documents.select("company_name").distinct()
-    keys = spellings.withColumn("name_key", name_key(F.col("company_name")))
-    rows = join_income(documents, incomes).join(keys, "company_name", "inner").select(
-        "statement_id", "document_id", "name_key", "fiscal_year", "revenue"
+    rows = join_income(documents, incomes).select(
+        "statement_id", "document_id", name_key(F.col("company_name")).alias("name_key"), "fiscal_year", "revenue"
     )
     return growth_from_rows(rows, ["name_key"])
 

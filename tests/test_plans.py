@@ -19,7 +19,8 @@ def test_company_series_never_use_one_partition(spark, sf001, name):
 @pytest.mark.parametrize("name", [
     "join_income", "net_margin", "revenue_growth", "revenue_growth_global", "summary_statistics",
     "operating_cash_flow_trend", "liquidity_indicator", "top_growth_companies", "statement_row_counts",
-    "parse_records", "numeric_facts", "statements_from_facts",
+    "parse_records", "numeric_facts", "statements_from_facts", "company_name_variants",
+    "revenue_growth_by_name_key", "reply_batch_load", "financial_analysis_report",
 ])
 def test_no_python_workers(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))

@@ -8,7 +8,7 @@ import unicodedata
 import duckdb
 
 from ledgerlake import jobs
-from ledgerlake.functions.text import name_key_text
+from ledgerlake.functions import name_key
 
 
 def python_key(name: str) -> str:
@@ -17,9 +17,13 @@ def python_key(name: str) -> str:
     return re.sub(r"\s+", " ", k).strip()
 
 
-def test_name_key_laws():
-    assert name_key_text("Acme  Corp.") == name_key_text("ACME CORP") == name_key_text(" acme corp, ")
-    assert name_key_text("Ｆｏｏ") == "foo"
+def test_name_key_laws(spark):
+    names = ["Acme  Corp.", "ACME CORP", " acme corp, ", "Acme\u00a0Corp", "\uff26\uff4f\uff4f", "Stra\u00dfe", None]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    keys = [r.k for r in df.select(name_key(df.n).alias("k")).collect()]
+    assert keys[:4] == ["acme corp"] * 4
+    assert keys[4:] == ["foo", "strasse", None]
+    assert keys[:6] == [python_key(n) for n in names[:6]]
 
 
 def test_company_name_variants(spark, sf001):
