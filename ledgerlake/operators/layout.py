@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -17,3 +18,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, evaluated once, after ``df``'s own columns.
+
+    The optimizer pushes a filter below the projection that computes its
+    columns, repeating expensive expressions (a JSON parse, say) inside the
+    filter. Passing each row through a one-element generator keeps the filter
+    above that projection, so the expressions run once per row.
+    """
+    packed = F.when(condition, F.struct(*[F.col(c) for c in df.columns]))
+    return (
+        df.select(F.explode_outer(F.array(packed)).alias("_kept"))
+        .where(F.col("_kept").isNotNull())
+        .select("_kept.*")
+    )

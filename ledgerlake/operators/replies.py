@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import PLAIN_NUMBER
 from ledgerlake.functions.text import unicode_trim
+from ledgerlake.operators.layout import filter_computed
 from ledgerlake.schemas import (
     FALLBACK_HEADER,
     FALLBACK_METRIC,
@@ -200,7 +201,7 @@ def fallback_records(replies: DataFrame) -> DataFrame:
 
 def validate_records(parsed: DataFrame) -> DataFrame:
     """Valid-JSON records with ``accepted`` (no reasons) and their reasons."""
-    return parsed.where(F.col("valid_json")).select(
+    return filter_computed(parsed, F.col("valid_json")).select(
         "file_name", (F.size("reasons") == 0).alias("accepted"), "reasons"
     )
 

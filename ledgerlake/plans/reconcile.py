@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import facts, replies
+from ledgerlake.operators.layout import filter_computed
 from ledgerlake.schemas import METRIC_FIELDS, STATUS_OK
 
 # Largest difference, in millions, at which two figures still agree.
@@ -29,7 +30,9 @@ def html_reply_reconciliation(
     html_one = html.groupBy("stem").agg(
         F.max_by(F.struct(*METRIC_FIELDS), F.col("path")).alias("h")
     )
-    recs = replies.file_records(thread_messages).where(F.col("status") == STATUS_OK).withColumn("stem", _stem())
+    recs = filter_computed(replies.file_records(thread_messages), F.col("status") == STATUS_OK).withColumn(
+        "stem", _stem()
+    )
     reply_one = recs.groupBy("stem").agg(
         F.max_by(F.struct(*METRIC_FIELDS), F.col("file_name")).alias("r")
     )
