@@ -7,6 +7,8 @@ import json
 import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ledgerlake import jobs
 from ledgerlake.operators import replies
@@ -197,3 +199,42 @@ def test_parse_matches_plain_python(spark, data_dir, which):
         assert list(r.reasons) == reasons, r.file_name
         for k, v in fields.items():
             assert getattr(r, k) == v, (r.file_name, k)
+
+
+# Randomly generated replies, made up for the test.
+_VALUE = st.one_of(
+    st.none(), st.booleans(), st.integers(-10**6, 10**6),
+    st.floats(-1e6, 1e6, allow_nan=False, allow_infinity=False),
+    st.sampled_from(["5", " 12.5 ", "274,515", "-3", "abc", "", "1e3"]),
+    st.lists(st.integers(0, 3), max_size=2),
+)
+_SECTION = st.dictionaries(st.sampled_from(["revenue", "net_income", "total_assets", "extra"]), _VALUE, max_size=4)
+_HEADER = st.dictionaries(st.sampled_from(list(_HEADERS) + ["note"]),
+                          st.one_of(st.none(), st.text(max_size=5), st.integers(1990, 2030), st.booleans()), max_size=4)
+_RECORD = st.fixed_dictionaries({}, optional={
+    "document_info": st.one_of(_HEADER, st.none(), st.integers()),
+    "income_statement": st.one_of(_SECTION, st.none()),
+    "balance_sheet": _SECTION,
+    "cash_flow": st.one_of(_SECTION, st.text(max_size=3)),
+})
+_TEXT = st.one_of(
+    st.builds(json.dumps, _RECORD),
+    st.builds(lambda r: json.dumps(r, indent=2), _RECORD),
+    st.builds(lambda r, tail: json.dumps(r) + tail, _RECORD, st.sampled_from([" ok", "}", "\n", " []", " "])),
+    st.builds(lambda r: "```json\n" + json.dumps(r) + "\n```", _RECORD),
+    st.builds(lambda r: json.dumps(r)[: max(1, len(json.dumps(r)) // 2)], _RECORD),
+    st.sampled_from(["[]", "null", "{}", "12", '"x"', "", "prose"]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(_TEXT, min_size=1, max_size=40))
+def test_parse_matches_plain_python_on_generated_replies(spark, texts):
+    rows = [(f"f{i}.pdf", t) for i, t in enumerate(texts)]
+    latest = spark.createDataFrame(rows, "file_name string, text string")
+    for r in replies.parse_records(latest).collect():
+        valid, fields, reasons = brute_parse(texts[int(r.file_name[1:-4])])
+        assert r.valid_json == valid, r.file_name
+        assert list(r.reasons) == reasons, (r.file_name, texts[int(r.file_name[1:-4])])
+        for k, v in fields.items():
+            assert getattr(r, k) == v, (r.file_name, k)
