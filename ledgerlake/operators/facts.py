@@ -76,10 +76,12 @@ def _kinds(segs: Column) -> Column:
     def classify(s: Column) -> Column:
         tag = F.regexp_extract(s, r"^(<[^>]*>)", 1)
         fact_type = F.lower(F.regexp_extract(tag, r"(?i)ix:(non(?:fraction|numeric))", 1))
+        # Self-closing only when the "/" is not part of an unquoted attribute value.
+        self_closing = F.regexp_replace(tag, _ATTR, "").rlike(r"/\s*>$")
         kind = (
             F.when(fact_type == "", F.lit(0))
             .when(tag.rlike(r"^<\s*/"), F.lit(-1))
-            .when(tag.rlike(r"/\s*>$"), F.lit(2))
+            .when(self_closing, F.lit(2))
             .otherwise(F.lit(1))
         )
         return F.struct(kind.alias("kind"), fact_type.alias("t"))

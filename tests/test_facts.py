@@ -156,3 +156,49 @@ def test_attribute_quoting_styles(spark):
     attrs = facts.extract_facts(pages).collect()[0].attrs
     assert attrs == {"name": "fin:B", "unitref": "usd", "decimals": "-3", "scale": "", "contextref": "c=1"}
     assert attrs == extract(page)[0]["attrs"]
+
+
+# Randomly generated pages, made up for the test.
+def _page_strategy():
+    from hypothesis import strategies as st
+
+    text = st.sampled_from(["", "a", " 1,234 ", "x &amp; y", "&#8212;", " 12 ", "(5)", "-3.5", "n/a"])
+    tag = st.sampled_from(["ix:nonFraction", "ix:nonNumeric", "IX:NONFRACTION", "ix:nonnumeric"])
+    attrs = st.sampled_from(['', ' name="fin:A"', " name='fin:B' scale=3", ' NAME="x" unitRef="usd" sign="-"'])
+
+    def element(children):
+        return st.builds(lambda t, a, kids: f"<{t}{a}>{''.join(kids)}</{t}>", tag, attrs, st.lists(children, max_size=3))
+
+    node = st.recursive(
+        st.one_of(
+            text,
+            st.builds(lambda t, a: f"<{t}{a}/>", tag, attrs),
+            st.builds(lambda t: f"<!-- <ix:nonFraction name='c'>{t}</ix:nonFraction> -->", text),
+            st.builds(lambda t: f"<script>var s = '<ix:nonNumeric>{t}</ix:nonNumeric>';</script>", text),
+            st.just("<b>bold</b>"),
+            st.just("</ix:nonNumeric>"),
+        ),
+        lambda children: st.one_of(element(children), st.builds(lambda k: "<p>" + "".join(k) + "</p>",
+                                                                st.lists(children, max_size=3))),
+        max_leaves=12,
+    )
+    return st.lists(node, min_size=1, max_size=6).map("".join)
+
+
+def test_extractor_matches_plain_python_on_generated_pages(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(pages=st.lists(_page_strategy(), min_size=1, max_size=20))
+    def check(pages):
+        df = spark.createDataFrame([(f"p{i}", f"p{i}.htm", h) for i, h in enumerate(pages)],
+                                   "path string, file_name string, html string")
+        got = {(r.path, r.fact_pos): (r.tag, r.text, dict(r.attrs)) for r in facts.extract_facts(df).collect()}
+        expected = {}
+        for i, h in enumerate(pages):
+            for f in extract(h):
+                expected[(f"p{i}", f["fact_pos"])] = (f["tag"], f["text"], f["attrs"])
+        assert got == expected, pages
+
+    check()
