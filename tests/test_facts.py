@@ -177,6 +177,8 @@ def _page_strategy():
             st.builds(lambda t: f"<script>var s = '<ix:nonNumeric>{t}</ix:nonNumeric>';</script>", text),
             st.just("<b>bold</b>"),
             st.just("</ix:nonNumeric>"),
+            st.just("</IX:nonFraction>"),
+            st.builds(lambda t, a: f"<{t}{a}>open ", tag, attrs),
         ),
         lambda children: st.one_of(element(children), st.builds(lambda k: "<p>" + "".join(k) + "</p>",
                                                                 st.lists(children, max_size=3))),
