@@ -14,10 +14,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     as it is, with no shuffle; a table held in a few files would otherwise run
     on a few cores, so it is redistributed round-robin.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the scan's own layout.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)
 
 
 def filter_computed(df: DataFrame, condition: Column) -> DataFrame:

@@ -35,7 +35,7 @@ def fiscal_year_gaps(documents: DataFrame) -> DataFrame:
     """
     years = (
         documents.where(F.col("fiscal_year").rlike("^[0-9]{4}$"))
-        .select("company_name", F.col("fiscal_year").cast("int").alias("year"))
+        .select("company_name", F.col("fiscal_year").try_cast("int").alias("year"))
         .distinct()
     )
     prev = previous_row_by_window(years, ["company_name"], ["year"], ["year"])
