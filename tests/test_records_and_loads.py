@@ -122,3 +122,16 @@ def test_html_batch_takes_greatest_path_per_name(spark, sf001):
     got = {r.file_name: r.path for r in loads.html_batch_records(
         read_table(spark, sf001, "ixbrl_html"), read_table(spark, sf001, "concept_map")).collect()}
     assert got == expected
+
+
+def test_export_round_trip(spark, sf001, out_dir):
+    from ledgerlake.schemas import EXTRACTED_RECORDS_DDL, RECORD_FIELDS
+
+    listing = read_table(spark, sf001, "filing_pdfs")
+    msgs = read_table(spark, sf001, "assistant_replies")
+    loaded = loads.reply_batch_load(spark, listing, msgs, out_dir, RUN_1, RUN_1)
+    ddl = EXTRACTED_RECORDS_DDL.replace(", exported_at timestamp", "")
+    back = spark.read.schema(ddl).json(f"{out_dir}/export").select("file_name", *records.flatten_record())
+    want = sorted((tuple(r) for r in loaded.select("file_name", *RECORD_FIELDS).collect()), key=repr)
+    got = sorted((tuple(r) for r in back.collect()), key=repr)
+    assert got == want
