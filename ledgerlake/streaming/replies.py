@@ -8,7 +8,8 @@ receives only the files whose state changed, turns them into records with the
 batch rules, and writes them as that batch's change set
 (``changes/epoch=<batch id>``, replaced on retry, so a restarted batch never
 doubles rows). The current records are each file's newest change; the four
-tables are rebuilt from the current ``ok`` records, so a file that stops being
+tables are rebuilt from the current ``ok`` records (at the end of a run, or
+every few micro-batches of a running stream), so a file that stops being
 ``ok`` leaves the tables. The checkpoint makes a restart resume after the last
 committed batch.
 """
@@ -39,7 +40,7 @@ def source_tag(root: str) -> str:
     return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
 
 
-def _write_changes(out_root: str):
+def _write_changes(out_root: str, loaded_at: dt.datetime | None, compact_every: int | None):
     def write(changed: DataFrame, epoch: int) -> None:
         recs = replies.records_from_latest(changed.select("file_name", "text"))
         rows = recs.select(
@@ -48,6 +49,8 @@ def _write_changes(out_root: str):
             *RECORD_FIELDS,
         )
         rows.write.mode("overwrite").parquet(f"{out_root}/changes/epoch={epoch}")
+        if compact_every and loaded_at is not None and (epoch + 1) % compact_every == 0:
+            compact_store(changed.sparkSession, out_root, loaded_at)
 
     return write
 
@@ -60,18 +63,34 @@ def current_records(spark: SparkSession, out_root: str) -> DataFrame:
     return newest.select("file_name", "r.*").drop("epoch")
 
 
-def run_reply_stream(spark: SparkSession, root: str, out_root: str, files_per_batch: int = 1) -> None:
-    """Consume every reply file available now, committing one change set per micro-batch."""
+def run_reply_stream(
+    spark: SparkSession,
+    root: str,
+    out_root: str,
+    files_per_batch: int = 1,
+    loaded_at: dt.datetime | None = None,
+    compact_every: int | None = None,
+    processing_time: str | None = None,
+):
+    """Consume reply files, committing one change set per micro-batch.
+
+    By default every file available now is consumed and the call returns. With
+    ``processing_time`` (``"1 minute"``, say) the stream keeps running and the
+    query handle is returned; ``compact_every`` then rebuilds the four tables
+    after every that many micro-batches, so they stay current while it runs.
+    """
     messages = stream_table(spark, root, "assistant_replies", files_per_batch)
-    query = (
+    writer = (
         replies.latest_by_file(messages)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_root}/checkpoint")
-        .foreachBatch(_write_changes(out_root))
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(_write_changes(out_root, loaded_at, compact_every))
     )
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def compact_store(spark: SparkSession, out_root: str, loaded_at: dt.datetime) -> DataFrame:

@@ -50,3 +50,18 @@ def test_fact_stream_in_batches(spark, sf001):
     assert rows(got, cols) == rows(expected, cols)
     again = stream_facts.stream_html_facts(spark, src, out)
     assert again.count() == expected.count()
+
+
+def test_reply_stream_keeps_tables_current_while_running(spark, sf001):
+    src = split_into_files(spark, sf001, "assistant_replies", "received_at", 3)
+    out = tempfile.mkdtemp(prefix="ledgerlake-stream-out-")
+    query = stream_replies.run_reply_stream(
+        spark, src, out, files_per_batch=1, loaded_at=jobs.DEFAULT_RUN_TIME, compact_every=1,
+        processing_time="1 second",
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    ok = jobs.processing_summary(spark, sf001).where("status = 'ok'").count()
+    assert spark.read.parquet(f"{out}/store/filing_documents.parquet").count() == ok
