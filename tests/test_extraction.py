@@ -93,3 +93,13 @@ def test_run_pipeline_over_folders(spark, out_dir):
     html = pipeline.run_pipeline(spark, page_dir, tempfile.mkdtemp(prefix="ledgerlake-out-"), RUN, RUN, concept_map=cmap)
     row = html.collect()[0]
     assert (row.status, row.company_name, row.revenue) == ("ok", "Acme", 1500.0)
+
+
+def test_batch_filings_match_latest_per_file(spark, sf001):
+    from ledgerlake.operators import files
+    from ledgerlake.sources import read_table
+
+    listing = read_table(spark, sf001, "filing_pdfs")
+    got = sorted((r.file_name, r.path) for r in pipeline.batch_filings(listing).select("file_name", "path").collect())
+    want = sorted((r.file_name, r.path) for r in files.latest_per_file(files.scan_filings(listing)).collect())
+    assert got == want
