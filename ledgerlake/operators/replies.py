@@ -63,10 +63,6 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _is_object(value: Column) -> Column:
-    return F.coalesce(_kind(value).startswith("OBJECT"), F.lit(False))
-
-
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 
@@ -95,9 +91,8 @@ def parse_json_value(text: Column) -> tuple[Column, Column]:
     return value, F.coalesce(valid, F.lit(False))
 
 
-def _metric(value: Column) -> tuple[Column, Column]:
-    """(double, bad) for one metric value present in its section."""
-    kind = _kind(value)
+def _metric(value: Column, kind: Column) -> tuple[Column, Column]:
+    """(double, bad) for one metric value present in its section, given its variant type."""
     as_text = unicode_trim(F.try_variant_get(value, "$", "string"))
     is_number = kind.rlike(_NUMBER_TYPE)
     is_null = kind == "VOID"
@@ -111,46 +106,63 @@ def _metric(value: Column) -> tuple[Column, Column]:
 
 
 def parse_records(latest: DataFrame) -> DataFrame:
-    """Parse each latest reply into the record fields, ``valid_json`` and ``reasons``."""
+    """Parse each latest reply into the record fields, ``valid_json`` and ``reasons``.
+
+    Built in stages so every lookup is computed once per row: the parsed value;
+    then each section, header and metric looked up in it; then their variant
+    types; then fields and reason codes from those columns.
+    """
     value, valid = parse_json_value(F.col("text"))
-    base = latest.select("file_name", value.alias("_v"), valid.alias("valid_json"))
+    parsed = latest.select("file_name", value.alias("_v"), valid.alias("valid_json"))
+
     v = F.col("_v")
-    is_object = _is_object(v)
+    lookups = [F.try_variant_get(v, f"$.{s}", "variant").alias(f"_s_{s}") for s in ("document_info", *SECTIONS)]
+    lookups += [F.try_variant_get(v, f"$.document_info.{h}", "variant").alias(f"_h_{h}") for h in HEADER_FIELDS]
+    lookups += [
+        F.try_variant_get(v, f"$.{s}.{m}", "variant").alias(f"_m_{m}") for s, ms in SECTIONS.items() for m in ms
+    ]
+    looked = parsed.select("file_name", "valid_json", _kind(v).alias("_k_top"), *lookups)
+
+    value_cols = [c for c in looked.columns if c.startswith(("_s_", "_h_", "_m_"))]
+    typed = looked.select("*", *[_kind(F.col(c)).alias(f"_k{c}") for c in value_cols])
+
+    def kind_of(col: str) -> Column:
+        return F.col(f"_k{col}")
+
+    def is_object(col: str) -> Column:
+        return F.coalesce(kind_of(col).startswith("OBJECT"), F.lit(False))
 
     reasons: list[Column] = []
     fields: dict[str, Column] = {}
-
-    info = F.try_variant_get(v, "$.document_info", "variant")
-    info_ok = _is_object(info)
+    info_ok = is_object("_s_document_info")
     reasons.append(F.when(~info_ok, F.lit("section:document_info")))
     for h in HEADER_FIELDS:
-        hv = F.try_variant_get(v, f"$.document_info.{h}", "variant")
-        kind = _kind(hv)
-        good = info_ok & hv.isNotNull() & ((kind == "STRING") | kind.rlike(_NUMBER_TYPE))
-        good = F.coalesce(good, F.lit(False))
+        col, kind = f"_h_{h}", kind_of(f"_h_{h}")
+        good = F.coalesce(
+            info_ok & F.col(col).isNotNull() & ((kind == "STRING") | kind.rlike(_NUMBER_TYPE)), F.lit(False)
+        )
         reasons.append(F.when(~good, F.lit(f"header:{h}")))
-        fields[h] = F.when(good, F.try_variant_get(hv, "$", "string"))
+        fields[h] = F.when(good, F.try_variant_get(F.col(col), "$", "string"))
 
     for section, metrics in SECTIONS.items():
-        sv = F.try_variant_get(v, f"$.{section}", "variant")
-        present = _is_object(sv)
+        present = is_object(f"_s_{section}")
         reasons.append(F.when(~present, F.lit(f"section:{section}")))
         for m in metrics:
-            mv = F.try_variant_get(v, f"$.{section}.{m}", "variant")
-            number, bad = _metric(mv)
-            missing = present & mv.isNull()
-            reasons.append(F.when(missing, F.lit(f"metric:{m}")))
+            mv = F.col(f"_m_{m}")
+            number, bad = _metric(mv, kind_of(f"_m_{m}"))
+            reasons.append(F.when(present & mv.isNull(), F.lit(f"metric:{m}")))
             reasons.append(F.when(present & mv.isNotNull() & bad, F.lit(f"value:{m}")))
             fields[m] = F.when(present & mv.isNotNull() & ~bad, number)
 
+    top_object = F.coalesce(F.col("_k_top").startswith("OBJECT"), F.lit(False))
     object_reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*reasons))))
     all_reasons = (
         F.when(~F.col("valid_json"), F.array().cast("array<string>"))
-        .when(~is_object, F.array(F.lit("not_object")))
+        .when(~top_object, F.array(F.lit("not_object")))
         .otherwise(object_reasons)
     )
-    usable = F.col("valid_json") & is_object
-    return base.select(
+    usable = F.col("valid_json") & top_object
+    return typed.select(
         "file_name",
         "valid_json",
         *[F.when(usable, fields[f]).alias(f) for f in HEADER_FIELDS],
