@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import name_key
 from ledgerlake.operators.analysis import growth_from_rows
+from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.series import previous_row_by_window
 from ledgerlake.operators.statements import join_income
 from ledgerlake.schemas import SECTION_TABLES, SECTIONS
-from ledgerlake.session import shared_dir
 
 
 def duplicate_company_years(documents: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def fiscal_year_gaps(documents: DataFrame) -> DataFrame:
     documents a company has.
     """
     years = (
-        documents.where(F.col("fiscal_year").rlike("^[0-9]{4}$"))
+        documents.where(F.col("fiscal_year").rlike(r"\A[0-9]{4}\z"))
         .select("company_name", F.col("fiscal_year").try_cast("int").alias("year"))
         .distinct()
     )
@@ -77,39 +77,26 @@ def revenue_growth_by_name_key(documents: DataFrame, incomes: DataFrame) -> Data
 TICKER_FILE = r"^([a-z]+)-[0-9]{8}\.pdf$"
 
 
-def company_name_clusters(records: DataFrame, max_rounds: int = 64) -> DataFrame:
+def company_name_clusters(records: DataFrame) -> DataFrame:
     """Company names linked through shared tickers, transitively, one cluster per company.
 
-    The name-ticker graph is bipartite. Labels start as each name itself and
-    every round moves the smallest label from names to their tickers and back,
-    which reaches the connected-component minimum after at most diameter
-    rounds. Each round's labels are checkpointed to the shared checkpoint
-    folder, so lineage stays short and a lost executor only costs one round.
+    Names and tickers form one graph; a cluster is named by its smallest company
+    name, whatever the number of links between two names.
     """
     name = F.col("document_info.company_name")
-    edges = (
+    links = (
         records.where(name.isNotNull() & (name != "Unknown") & F.col("file_name").rlike(TICKER_FILE))
-        .select(name.alias("company_name"), F.regexp_extract("file_name", TICKER_FILE, 1).alias("ticker"))
+        .select(F.concat(F.lit("n"), name).alias("name_node"),
+                F.concat(F.lit("t"), F.regexp_extract("file_name", TICKER_FILE, 1)).alias("ticker_node"))
         .distinct()
     )
-    shared_dir(records.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("company_name").distinct().withColumn("cluster", F.col("company_name")).checkpoint()
-    for _ in range(max_rounds):
-        ticker_min = edges.join(labels, "company_name").groupBy("ticker").agg(F.min("cluster").alias("_t"))
-        name_min = edges.join(ticker_min, "ticker").groupBy("company_name").agg(F.min("_t").alias("_n"))
-        updated = (
-            labels.join(name_min, "company_name", "left")
-            .select("company_name", F.least("cluster", F.coalesce("_n", "cluster")).alias("cluster"),
-                    (F.col("_n") < F.col("cluster")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).cast("int").alias("names_in_cluster"))
-    return labels.join(sizes, "cluster").select("company_name", "cluster", "names_in_cluster")
+    found = (
+        connected_components(links, "name_node", "ticker_node")
+        .where(F.col("node").startswith("n"))
+        .select(F.expr("substring(node, 2)").alias("company_name"), F.expr("substring(component, 2)").alias("cluster"))
+    )
+    sizes = found.groupBy("cluster").agg(F.count(F.lit(1)).cast("int").alias("names_in_cluster"))
+    return found.join(sizes, "cluster").select("company_name", "cluster", "names_in_cluster")
 
 
 DUPLICATE_COMPANY_YEARS_SQL = """

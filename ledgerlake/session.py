@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.ledgerlake.output.dir"
@@ -32,26 +32,35 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints and job outputs.
 
     Uses ``spark.ledgerlake.output.dir`` when set, else the cluster's
-    ``spark.checkpoint.dir``. Only a local session without either setting gets a
-    fresh private folder, recorded in the session as the output folder and used
-    for checkpoints too.
+    ``spark.checkpoint.dir``, else a folder given to ``setCheckpointDir``. Only a
+    local session with none of them gets a fresh private folder, recorded in the
+    session. A session without a checkpoint folder gets one below the result.
     """
-    conf = spark.conf
-    for key in (OUTPUT_CONF, CHECKPOINT_CONF):
-        value = conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder on shared storage before running ledgerlake jobs"
-        )
-    folder = tempfile.mkdtemp(prefix="ledgerlake-")
-    conf.set(OUTPUT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    conf, context = spark.conf, spark.sparkContext
+    checkpoints = conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+    folder = conf.get(OUTPUT_CONF, None) or checkpoints
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder on shared storage before running ledgerlake jobs"
+            )
+        folder = tempfile.mkdtemp(prefix="ledgerlake-")
+        conf.set(OUTPUT_CONF, folder)
+    folder = folder.rstrip("/")
+    if not checkpoints:
+        context.setCheckpointDir(f"{folder}/checkpoints")
     return folder
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Any executor can read the files, so losing one costs no earlier work.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """Stable output folder of one job; reruns overwrite what it holds."""
     return f"{shared_dir(spark)}/ledgerlake/{job}"
