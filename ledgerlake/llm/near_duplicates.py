@@ -17,6 +17,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 20 bands of 4 values miss a pair of similarity 0.8 about once in 38,000 times.
 BANDS, BAND_ROWS = 20, 4
+# Bands that compare their texts with the same one; each text is compared with up to four at first.
+HUB_BANDS = 5
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,7 +91,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
         yield pa.record_batch({
             "id": batch.column("id"),
-            "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(element.view(np.int64))),
+            # 32 bits are plenty to compare the shingles of two texts.
+            "shingles": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(element.astype(np.uint32).view(np.int32))),
         })
 
 
@@ -112,14 +115,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     similarity of 0.8 or more; classes are the connected components of the links,
     named by their smallest id. Texts with the same words count as one text from
     the start, so thousands of copies cost one comparison. In each band bucket
-    every text is first compared with the bucket's smallest id. Texts that this
-    leaves outside that text's component are then compared with all members of
-    the bucket in other components, so no candidate pair that could still join
-    two classes is skipped, and a large group of near copies never becomes all
-    its pairs.
-
-    Null, empty and wordless texts are alone in their class. Rows that share an
-    id are in one class, rows with a null id are left out, other columns are ignored.
+    every text is first compared with one of them, its hub. Texts that this
+    leaves outside the hub's component are then compared with all members of the
+    bucket in other components, so no candidate pair that could still join two
+    classes is skipped, and a large group of near copies doesn't become all its pairs.
+
+    Null, empty and wordless texts are alone in their class. An id with several
+    texts is in the class of the one that has the smallest id among its copies.
+    Rows with a null id are left out, other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     marks = cut_lineage(texts.mapInArrow(
@@ -130,42 +133,44 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     heads = cut_lineage(heads)
     members = worded.join(heads.select("content_a", "content_b", "head"), ["content_a", "content_b"]).select("id", "head")
     buckets = heads.select("head", F.posexplode("bands").alias("band", "value"))
-    hubs = buckets.groupBy("band", "value").agg(F.min("head").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    turn = F.xxhash64("head", F.floor(F.col("band") / HUB_BANDS))
+    hubs = buckets.groupBy("band", "value").agg(F.min_by("head", turn).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = cut_lineage(buckets.join(hubs, ["band", "value"]).select("band", "value", "head", "hub", "n"))
 
     wanted = shared.select(F.col("head").alias("id")).distinct()
     sets = cut_lineage(
-        texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>")
+        texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<int>")
         .dropDuplicates(["id"])
     )
-    stars = shared.where("head != hub").select(F.col("head").alias("a"), F.col("hub").alias("b")).distinct()
+    stars = shared.where("head != hub").select(F.greatest("head", "hub").alias("a"), F.least("head", "hub").alias("b")).distinct()
     links = cut_lineage(_verified(stars, sets))
 
     found = connected_components(links, "a", "b")
+    found = cut_lineage(found.withColumnRenamed("node", "head"))
     labelled = (
-        shared.where("n > 2").join(found.select(F.col("node").alias("head"), "component"), "head", "left")
-        .join(found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-        .select("band", "value", "head", "hub", F.coalesce("component", "head").alias("component"),
+        shared.where("n > 2").join(found, "head", "left")
+        .join(found.select(F.col("head").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
+        .join(heads.select("head", "bands"), "head")
+        .select("band", "value", "head", "hub", "bands", F.coalesce("component", "head").alias("component"),
                 F.coalesce("hub_component", "hub").alias("hub_component"))
     )
     apart = labelled.where("component != hub_component").select(
-        "band", "value", F.col("head").alias("a"), F.col("component").alias("a_component")
+        "band", "value", F.col("head").alias("a"), F.col("component").alias("a_component"), F.col("bands").alias("a_bands")
     )
+    # Two texts may meet in many bands: the first one counts.
+    first_band = F.coalesce(*[F.when(F.col("a_bands")[i] == F.col("bands")[i], i) for i in range(BANDS)])
     rest = (
-        apart.join(labelled.where("head != hub").select("band", "value", F.col("head").alias("b"), "component"),
+        apart.join(labelled.where("head != hub").select("band", "value", F.col("head").alias("b"), "component", "bands"),
                    ["band", "value"])
-        .where("a_component != component")
+        .where((F.col("a_component") != F.col("component")) & (F.col("band") == first_band))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
     )
-    by_id = members.groupBy("id").agg(F.min("head").alias("head"), F.max("head").alias("_last"))
-    same_id = (
-        members.join(by_id.where("head != _last").select("id", F.col("head").alias("b")), "id")
-        .select(F.col("head").alias("a"), "b")
-    )
-    classes = connected_components(links.unionByName(_verified(rest, sets)).unionByName(same_id), "a", "b")
+    # Components already found stand for their links.
+    known = found.select(F.col("head").alias("a"), F.col("component").alias("b"))
+    classes = connected_components(known.unionByName(_verified(rest, sets)), "a", "b")
     return (
-        marks.where("words = 0").select("id", F.col("id").alias("head")).unionByName(by_id.select("id", "head"))
+        marks.where("words = 0").select("id", F.col("id").alias("head")).unionByName(members)
         .groupBy("id").agg(F.min("head").alias("head"))
         .join(classes.withColumnRenamed("node", "head"), "head", "left")
         .select(F.col("id").alias(id_col), F.coalesce("component", "head").alias("class_id"))
