@@ -31,12 +31,21 @@ def _to_smallest_parent(edges: DataFrame) -> DataFrame:
     )
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one root, and no root points on."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.where("up > 1 or (up > 0 and down > 0)").isEmpty()
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node that has a link to another node.
 
     ``component`` is the smallest node reachable. Alternating the two star steps
     shortens every path, so the rounds grow with the logarithm of the longest
-    chain; the loop ends only when a round changes nothing. A hub is reduced by
+    chain; the loop ends only when every component is a star round its smallest node. A hub is reduced by
     partial aggregates and its links stay separate rows, so no task has to hold
     a whole component. Links to null or to the node itself are ignored.
     """
@@ -46,16 +55,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
 
-    def digest(df: DataFrame) -> tuple:
-        mark = F.xxhash64("high", "low")
-        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(mark), F.sum(mark % 1_000_003)).first())
-
-    seen = digest(edges)
-    while seen[0]:
+    while not _all_stars(edges):
         edges = cut_lineage(_to_smallest_parent(_to_smallest_neighbour(edges)))
-        now = digest(edges)
-        if now == seen:
-            break
-        seen = now
     roots = edges.select(F.col("low").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
