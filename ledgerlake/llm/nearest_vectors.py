@@ -26,10 +26,11 @@ BLOCK = 20_000
 def neighbour_graph(unit: np.ndarray, k: int) -> np.ndarray:
     """Indexes of the ``k`` nearest other rows of each row."""
     found = []
-    for start in range(0, len(unit), 1024):
-        near = unit[start : start + 1024] @ unit.T
-        near[np.arange(len(near)), np.arange(start, start + len(near))] = -2
-        found.append(np.argpartition(-near, k, axis=1)[:, :k])
+    unit = unit.astype(np.float32)
+    for start in range(0, len(unit), 128):
+        far = -(unit[start : start + 128] @ unit.T)
+        far[np.arange(len(far)), np.arange(start, start + len(far))] = 2
+        found.append(np.argpartition(far, k, axis=1)[:, :k].copy())
     return np.concatenate(found)
 
 
