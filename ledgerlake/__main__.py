@@ -10,6 +10,7 @@ settings plus :data:`ledgerlake.session.CLUSTER_SETTINGS` where they are unset.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet, replacing what is there")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--run-time", type=dt.datetime.fromisoformat, default=dt.datetime.now(dt.UTC).replace(tzinfo=None),
+                        help="load and snapshot time in UTC, now if not given, e.g. 2026-03-31T06:00:00")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -43,7 +46,9 @@ def main(argv: list[str] | None = None) -> None:
     for key, value in CLUSTER_SETTINGS.items():
         if spark.conf.get(key, None) is None and spark.conf.isModifiable(key):
             spark.conf.set(key, value)
-    result = getattr(jobs, args.job)(spark, args.root)
+    job = getattr(jobs, args.job)
+    times = {name: args.run_time for name in ("loaded_at", "run_time") if name in inspect.signature(job).parameters}
+    result = job(spark, args.root, **times)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

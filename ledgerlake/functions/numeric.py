@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, ASCII digits, optional fraction.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def pct(numerator: Column, denominator: Column) -> Column:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 # Unicode white space at either end (Java's Unicode-aware \s includes the no-break space).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-_TAG = r"<[^>]*>"
+# A tag starts with a letter, a slash or a mark; its quoted values may hold ">".
+TAG_REST = r"""(?:(?:[^"'>]|"[^"]*"|'[^']*')*+>|[^>]*>)"""
+_TAG = r"<[A-Za-z/!?]" + TAG_REST
+# What browsers show for the character references 128 to 159.
+_C1 = "".join(map(chr, range(128, 160)))
+_C1_SHOWN = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(128, 160))
 
 
 def unicode_trim(text: Column) -> Column:
@@ -23,15 +28,14 @@ def strip_markup(html: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode HTML character references (named, decimal and hex) on the JVM."""
     with_apos = F.regexp_replace(text, "&apos;", "'")
-    return F.when(
-        text.contains("&"),
-        F.call_function(
-            "reflect",
-            F.lit("org.apache.commons.text.StringEscapeUtils"),
-            F.lit("unescapeHtml4"),
-            with_apos,
-        ),
-    ).otherwise(text)
+    decoded = F.call_function(
+        "reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), with_apos
+    )
+    return (
+        F.when(text.rlike("&#(?:1[2-5][0-9]|[xX][89])"), F.translate(decoded, _C1, _C1_SHOWN))
+        .when(text.contains("&"), decoded)
+        .otherwise(text)
+    )
 
 
 def _icu(cls: str, method: str, *args: Column) -> Column:

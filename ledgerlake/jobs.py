@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import analysis, extraction, facts, files, quality, records, replies, statements
+from ledgerlake.operators import analysis, companies, extraction, facts, files, quality, records, replies, statements
 from ledgerlake.plans import loads, pipeline, reconcile, report
 from ledgerlake.schemas import STATUS_OK
-from ledgerlake.session import DEFAULT_RUN_TIME, job_dir
+from ledgerlake.session import DEFAULT_RUN_TIME, job_dir, run_stamp
 from ledgerlake.sources import read_store, read_table, sinks
 from ledgerlake.streaming import facts as stream_facts
 from ledgerlake.streaming import replies as stream_replies
@@ -228,7 +228,25 @@ def build_cash_flows(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME)
 
 
 def statement_snapshots(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
-    return records.statement_snapshots(_ok_exports(spark, root), run_time)
+    """Write the run's snapshot of each statement category and return all its rows."""
+    accepted = _ok_exports(spark, root)
+    sinks.write_snapshots(accepted, job_dir(spark, "statement_snapshots"), run_stamp(run_time))
+    return records.statement_snapshots(accepted, run_time)
+
+
+# Companies.
+
+def companies_overview(spark: SparkSession, root: str) -> DataFrame:
+    return companies.companies_overview(*_store(spark, root))
+
+
+def revenue_cagr_by_company(spark: SparkSession, root: str) -> DataFrame:
+    documents, tables = _store(spark, root)
+    return companies.revenue_cagr_by_company(documents, tables["income_statements"])
+
+
+def filing_latency(spark: SparkSession, root: str) -> DataFrame:
+    return companies.filing_latency(read_table(spark, root, "assistant_replies"))
 
 
 # Filing file listings.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clean_number, decode_entities, strip_markup, unicode_trim
+from ledgerlake.functions.text import TAG_REST
 from ledgerlake.operators.layout import spread
 from ledgerlake.schemas import HEADER_FIELDS, METRIC_FIELDS, RECORD_FIELDS
 
@@ -26,7 +27,7 @@ _MARK = "\u0001"
 # Everything that never holds facts, removed in one left-to-right pass: comments,
 # script and style blocks, and the marker character used to cut the page.
 _NOT_CONTENT = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|\x01"
-_FACT_TAG = r"(?i)(<\s*/?\s*ix:non(?:fraction|numeric)\b[^>]*>)"
+_FACT_TAG = r"(?i)(<\s*/?\s*ix:non(?:fraction|numeric)\b" + TAG_REST + ")"
 # name = value, the value double-quoted, single-quoted or bare; group 1 is the name, group 3 the value.
 _ATTR = r"""([A-Za-z_:][-A-Za-z0-9_:.]*)\s*=\s*(["']?)((?<=")[^"]*|(?<=')[^']*|(?<!["'])[^\s"'>]+)\2"""
 
@@ -233,12 +234,8 @@ def concept_fields(concept_map: DataFrame) -> DataFrame:
 
 def fields_by_name(concept_map: DataFrame) -> DataFrame:
     """One row per concept name with the record fields it feeds.
-
-    The map is a fixed vocabulary; it is broadcast only after a bounded count
-    shows it is small, and joined normally otherwise.
     """
-    by_name = concept_fields(concept_map).groupBy("name").agg(F.collect_set("field").alias("fields"))
-    return F.broadcast(by_name) if _small(concept_map) else by_name
+    return concept_fields(concept_map).groupBy("name").agg(F.collect_set("field").alias("fields"))
 
 
 def mapped_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
@@ -246,14 +243,6 @@ def mapped_facts(facts: DataFrame, concept_map: DataFrame) -> DataFrame:
     return fact_rows(facts).join(fields_by_name(concept_map), "name", "left")
 
 
-CONCEPT_MAP_BROADCAST_ROWS = 100_000
-
-
-def _small(df: DataFrame, limit: int = CONCEPT_MAP_BROADCAST_ROWS) -> bool:
-    """True when the frame has at most ``limit`` rows; reads at most ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def statements_from_facts(facts: DataFrame, concept_map: DataFrame, pages: DataFrame) -> DataFrame:
     """The twelve-field record of every page: the first mapped fact per field by position.
 

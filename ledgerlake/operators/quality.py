@@ -11,6 +11,7 @@ from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.series import previous_row_by_window
 from ledgerlake.operators.statements import join_income
 from ledgerlake.schemas import SECTION_TABLES, SECTIONS
+from ledgerlake.session import cut_lineage
 
 
 def duplicate_company_years(documents: DataFrame) -> DataFrame:
@@ -153,14 +154,14 @@ def thousandfold_figures(documents: DataFrame, incomes: DataFrame, band=THOUSAND
     """Income statements whose revenue is roughly a thousand times the company's median revenue.
 
     Medians come from a per-company ``percentile_approx`` (a mergeable sketch, so
-    a very large company is summarised on each task before the shuffle); the
-    join back is on the company name, where adaptive skew-join handling splits
-    a very large company's rows across tasks.
+    a very large company is summarised on each task before the shuffle) and are
+    written first: adaptive execution can then split a very large company's rows
+    in the join back.
     """
     rows = join_income(documents, incomes).where(F.col("revenue").isNotNull())
-    medians = rows.groupBy("company_name").agg(
+    medians = cut_lineage(rows.groupBy("company_name").agg(
         F.percentile_approx("revenue", 0.5, 10000).alias("company_median_revenue")
-    )
+    ))
     low, high = band
     ratio = F.try_divide(F.col("revenue"), F.col("company_median_revenue"))
     return (

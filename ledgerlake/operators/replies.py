@@ -66,13 +66,16 @@ def _kind(value: Column) -> Column:
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
 
 
+_JSON_STRING = r'''(?s)\A"(?:[^"\\]|\\.)*+"\z'''
+
+
 def parse_json_value(text: Column) -> tuple[Column, Column]:
     """(variant, valid): the text must be exactly one JSON value after trimming.
 
     ``try_parse_json`` rejects truncation, fences, prose and repeated keys but
     ignores anything after the first complete value. So the text must also end
     where a value of the parsed type ends (``}`` for an object, ``]`` for an
-    array, ``"`` for a string; a number or literal must be the whole text), and
+    array; a string, number or literal must be the whole text), and
     its structural characters outside strings must be exactly those of the
     parsed value.
     """
@@ -83,7 +86,7 @@ def parse_json_value(text: Column) -> tuple[Column, Column]:
     ends_right = (
         F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
         .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
-        .when(kind == "STRING", trimmed.startswith('"') & trimmed.endswith('"'))
+        .when(kind == "STRING", trimmed.rlike(_JSON_STRING))
         .when(kind.rlike(_NUMBER_TYPE), trimmed.rlike(_JSON_NUMBER))
         .otherwise(trimmed.isin("true", "false", "null"))
     )

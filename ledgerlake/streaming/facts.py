@@ -19,7 +19,7 @@ FACTS_DDL = (
 )
 
 
-def run_fact_stream(spark: SparkSession, root: str, out_root: str, files_per_batch: int = 1) -> None:
+def run_fact_stream(spark: SparkSession, root: str, out_root: str, files_per_batch: int | None = None) -> None:
     pages = stream_table(spark, root, "ixbrl_html", files_per_batch)
     query = (
         facts.all_facts(facts.extract_facts(pages))

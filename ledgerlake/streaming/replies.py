@@ -67,7 +67,7 @@ def run_reply_stream(
     spark: SparkSession,
     root: str,
     out_root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     loaded_at: dt.datetime | None = None,
     compact_every: int | None = None,
     processing_time: str | None = None,

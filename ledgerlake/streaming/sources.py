@@ -15,18 +15,16 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """New files of a table as a stream, oldest first, with the table's declared schema.
 
     A table written as a folder of parts is watched as that folder; a table that
     is a single file is watched through its parent folder and a name filter.
     """
     path = table_path(root, name)
-    reader = (
-        spark.readStream.schema(TABLE_DDL[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-    )
+    reader = spark.readStream.schema(TABLE_DDL[name]).option("latestFirst", False)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
