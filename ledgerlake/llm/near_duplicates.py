@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import Words, mix, slices, words_of
@@ -19,6 +20,11 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 4
 # Bands that compare their texts with the same one; each text is compared with up to four at first.
 HUB_BANDS = 5
+# Leftover texts of a bucket are compared block by block; a block weighs about this much, and a text its
+# words plus a fixed part, so that a block holds at most about 1,000 texts and a million words.
+BLOCK_WEIGHT, TEXT_WEIGHT = 1 << 20, 1 << 10
+# Cells of the table of texts and shingles that a comparison fills at once.
+CELLS = 1 << 22
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,6 +114,63 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _links_of_blocks(group: pa.Table) -> pa.Table:
+    """Links between the open texts of one block and the texts of another that are in other components."""
+    is_open = group["is_open"].to_numpy()
+    ids, component = group["head"].to_numpy(), group["component"].to_numpy()
+    sizes = pc.list_value_length(group["shingles"]).to_numpy()
+    row = np.repeat(np.arange(len(ids)), sizes)
+    _, element, count = np.unique(pc.list_flatten(group["shingles"]).to_numpy(), return_inverse=True, return_counts=True)
+    # Shingles of one text only are shared by no two.
+    common = count[element] > 1
+    row, element = row[common], (np.cumsum(count > 1) - 1)[element[common]]
+    order = np.argsort(element, kind="stable")
+    row, element = row[order], element[order]
+    shared = np.zeros((is_open.sum(), (~is_open).sum()), np.float32)
+    width = max(1, CELLS // len(ids))
+    for start in range(0, int(element[-1]) + 1 if len(element) else 0, width):
+        part = slice(*np.searchsorted(element, [start, start + width]))
+        holds = np.zeros((len(ids), width), np.float32)
+        holds[row[part], element[part] - start] = 1
+        shared += holds[is_open] @ holds[~is_open].T
+    either = sizes[is_open][:, None] + sizes[~is_open][None, :] - shared
+    apart = component[is_open][:, None] != component[~is_open][None, :]
+    left, right = np.nonzero((shared >= SIMILARITY * either) & apart)
+    return pa.table({"a": ids[is_open][left], "b": ids[~is_open][right]})
+
+
+def _leftover_links(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of the texts outside their hub's component with all texts of their bucket.
+
+    Both sides are dealt to blocks of bounded size, and every pair of blocks is
+    compared in one step, so a bucket costs rows in proportion to its blocks,
+    not to its pairs, and only links come out.
+    """
+    is_open = F.col("component") != F.col("hub_component")
+    weight = F.col("words") + TEXT_WEIGHT
+    blocks = labelled.groupBy("band", "value").agg(
+        F.ceil(F.sum(F.when(is_open, weight)) / BLOCK_WEIGHT).alias("open_blocks"),
+        F.ceil(F.sum(weight) / BLOCK_WEIGHT).alias("all_blocks"),
+    ).where("open_blocks > 0")
+
+    def places(own: str, other: str, opens: bool) -> Column:
+        """The text's own block against each block of the other side."""
+        mine = F.pmod(F.xxhash64("head"), F.col(own))
+        return F.transform(F.sequence(F.lit(1).cast("long"), F.col(other)), lambda i: F.struct(
+            (mine if opens else i - 1).alias("open_block"), (i - 1 if opens else mine).alias("block"), F.lit(opens).alias("is_open")
+        ))
+
+    as_member = places("all_blocks", "open_blocks", False)
+    dealt = labelled.where("head != hub").join(blocks, ["band", "value"]).select(
+        "band", "value", "head", "component",
+        F.inline(F.when(is_open, F.concat(as_member, places("open_blocks", "all_blocks", True))).otherwise(as_member)),
+    )
+    return (
+        dealt.join(sets.withColumnRenamed("id", "head"), "head")
+        .groupBy("band", "value", "open_block", "block").applyInArrow(_links_of_blocks, "a long, b long").distinct()
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(<id_col>, class_id)`` for every document id; equal ``class_id`` means linked by near duplicates.
 
@@ -117,8 +180,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     the start, so thousands of copies cost one comparison. In each band bucket
     every text is first compared with one of them, its hub. Texts that this
     leaves outside the hub's component are then compared with all members of the
-    bucket in other components, so no candidate pair that could still join two
-    classes is skipped, and a large group of near copies doesn't become all its pairs.
+    bucket in other components, block by block, so no candidate pair that could
+    still join two classes is skipped, and a large group of near copies doesn't
+    become all its pairs.
 
     Null, empty and wordless texts are alone in their class. An id with several
     texts is in the class of the one that has the smallest id among its copies.
@@ -129,13 +193,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         _fingerprints, "id long, words long, content_a long, content_b long, bands array<long>"
     ))
     worded = marks.where("words > 0")
-    heads = worded.groupBy("content_a", "content_b").agg(F.min("id").alias("head"), F.first("bands").alias("bands"))
+    heads = worded.groupBy("content_a", "content_b").agg(F.min("id").alias("head"), F.first("bands").alias("bands"), F.first("words").alias("words"))
     heads = cut_lineage(heads)
     members = worded.join(heads.select("content_a", "content_b", "head"), ["content_a", "content_b"]).select("id", "head")
-    buckets = heads.select("head", F.posexplode("bands").alias("band", "value"))
+    buckets = heads.select("head", "words", F.posexplode("bands").alias("band", "value"))
     turn = F.xxhash64("head", F.floor(F.col("band") / HUB_BANDS))
     hubs = buckets.groupBy("band", "value").agg(F.min_by("head", turn).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = cut_lineage(buckets.join(hubs, ["band", "value"]).select("band", "value", "head", "hub", "n"))
+    shared = cut_lineage(buckets.join(hubs, ["band", "value"]).select("band", "value", "head", "words", "hub", "n"))
 
     wanted = shared.select(F.col("head").alias("id")).distinct()
     sets = cut_lineage(
@@ -150,25 +214,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     labelled = (
         shared.where("n > 2").join(found, "head", "left")
         .join(found.select(F.col("head").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-        .join(heads.select("head", "bands"), "head")
-        .select("band", "value", "head", "hub", "bands", F.coalesce("component", "head").alias("component"),
+        .select("band", "value", "head", "words", "hub", F.coalesce("component", "head").alias("component"),
                 F.coalesce("hub_component", "hub").alias("hub_component"))
     )
-    apart = labelled.where("component != hub_component").select(
-        "band", "value", F.col("head").alias("a"), F.col("component").alias("a_component"), F.col("bands").alias("a_bands")
-    )
-    # Two texts may meet in many bands: the first one counts.
-    first_band = F.coalesce(*[F.when(F.col("a_bands")[i] == F.col("bands")[i], i) for i in range(BANDS)])
-    rest = (
-        apart.join(labelled.where("head != hub").select("band", "value", F.col("head").alias("b"), "component", "bands"),
-                   ["band", "value"])
-        .where((F.col("a_component") != F.col("component")) & (F.col("band") == first_band))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
     # Components already found stand for their links.
     known = found.select(F.col("head").alias("a"), F.col("component").alias("b"))
-    classes = connected_components(known.unionByName(_verified(rest, sets)), "a", "b")
+    classes = connected_components(known.unionByName(_leftover_links(labelled, sets)), "a", "b")
     return (
         marks.where("words = 0").select("id", F.col("id").alias("head")).unionByName(members)
         .groupBy("id").agg(F.min("head").alias("head"))
