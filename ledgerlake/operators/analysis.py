@@ -163,13 +163,14 @@ def top_growth_companies(documents: DataFrame, incomes: DataFrame, k: int = 10)
     )
 
 
-def order_by_year(df: DataFrame, by: Sequence[str] = COMPANY) -> DataFrame:
+def order_by_year(df: DataFrame, by: Sequence[str] = COMPANY, ties: Sequence[str] = ()) -> DataFrame:
     """Rows in series order (``by`` columns, then fiscal year as text) for a readable report.
 
-    A global sort: Spark range-partitions on the keys, so no task holds more
-    than its share even when one company is very large.
+    A global sort: Spark range-partitions on all sort keys and keeps equal keys
+    together. ``ties`` orders rows of one company and year; give columns that
+    tell them apart, so that a very large company is split between tasks.
     """
-    return df.orderBy(*by, "fiscal_year")
+    return df.orderBy(*by, "fiscal_year", *ties)
 
 
 def revenue_quantiles_by_year(documents: DataFrame, incomes: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake import jobs
+from ledgerlake.plans.report import ordered_report
 
 
 def plan(df) -> str:
@@ -36,3 +38,18 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     text = plan(jobs.top_growth_companies(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_report_order_splits_one_large_company(spark):
+    rows = spark.range(20_000).selectExpr(
+        "'net_margin' section", "string(id) row_ref", "'Unknown' company_name", "'2023' fiscal_year", "'m' metric", "1.0D value"
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join partitions this small
+    try:
+        sizes = [r["count"] for r in ordered_report(rows).groupBy(F.spark_partition_id()).count().collect()]
+        refs = [r.row_ref for r in ordered_report(rows).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(sizes) > 1 and max(sizes) < 10_000
+    assert refs == sorted(refs)
