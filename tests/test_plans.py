@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +15,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["revenue_growth", "assets_liabilities_change", "previous_period", "annual_metrics_wide"])
-def test_company_series_never_use_one_partition(spark, sf001, name):
-    assert "SinglePartition" not in plan(getattr(jobs, name)(spark, sf001))
+@pytest.mark.parametrize("name", [
+    "revenue_growth", "revenue_growth_global", "assets_liabilities_change", "assets_liabilities_change_global",
+    "previous_period", "annual_metrics_wide",
+])
+def test_only_range_ends_meet_in_one_partition(spark, sf001, name):
+    """A step that gathers rows in one task takes one row for each range: the aggregate by range lies right below it."""
+    lines = plan(getattr(jobs, name)(spark, sf001)).splitlines()
+    gathered = [i for i, line in enumerate(lines) if "SinglePartition" in line]
+    assert gathered
+    assert all(re.search(r"Aggregate\(keys?=\[_range#\d+\]", lines[i + 1]) for i in gathered)
 
 
 @pytest.mark.parametrize("name", [
