@@ -72,21 +72,17 @@ def _discounted(counts: DataFrame, context: str) -> DataFrame:
     The three discounts, for counts of one, two and more, come from how many
     grams were seen one to four times.
     """
-    often = counts.agg(*[F.sum((F.col("n") == k).cast("double")).alias(f"_n{k}") for k in (1, 2, 3, 4)])
-    ratio = F.coalesce(F.try_divide(F.col("_n1"), F.col("_n1") + 2 * F.col("_n2")), F.lit(0.5))
-    steps = [
-        F.greatest(F.lit(0.1), F.coalesce(k - (k + 1) * ratio * F.try_divide(F.col(f"_n{k + 1}"), F.col(f"_n{k}")), F.lit(0.5)))
-        for k in (1, 2, 3)
-    ]
-    discounts = often.select(F.array(*[F.least(F.lit(float(k + 1)), s) for k, s in enumerate(steps)]).alias("_d"))
-    taken = F.element_at("_d", F.least(F.col("n"), F.lit(3)).cast("int"))
+    often = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+    ratio = often[0] / (often[0] + 2 * often[1]) if often[0] + often[1] else 0.5
+    steps = [k - (k + 1) * ratio * often[k] / often[k - 1] if often[k - 1] else 0.5 for k in (1, 2, 3)]
+    discounts = F.array(*[F.lit(min(k + 1.0, max(0.1, s))) for k, s in enumerate(steps)])
+    taken = F.element_at(discounts, F.least(F.col("n"), F.lit(3)).cast("int"))
     per_context = Window.partitionBy(context)
     return (
-        counts.join(F.broadcast(discounts))
-        .withColumn("_all", F.sum("n").over(per_context))
+        counts.withColumn("_all", F.sum("n").over(per_context))
         .withColumn("spare", F.sum(taken).over(per_context) / F.col("_all"))
         .withColumn("p", (F.col("n") - taken) / F.col("_all"))
-        .drop("_d", "_all")
+        .drop("_all")
     )
 
 
@@ -103,9 +99,8 @@ def train_model(texts: DataFrame) -> dict[str, DataFrame]:
     pairs = three.groupBy((F.col("gram") % two_bits).alias("pair")).agg(F.count(F.lit(1)).alias("n"))
     ones = pairs.groupBy((F.col("pair") % one_bits).alias("one")).agg(F.count(F.lit(1)).alias("n"))
     symbols = texts.sparkSession.range(SYMBOLS)
-    total = ones.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_total"))
-    one = symbols.join(ones, symbols["id"] == ones["one"], "left").join(F.broadcast(total)).select(
-        F.col("id").alias("one"), ((F.coalesce("n", F.lit(0)) + 0.5) / (F.col("_total") + 0.5 * SYMBOLS)).alias("p_one")
+    one = symbols.join(ones, symbols["id"] == ones["one"], "left").select(
+        F.col("id").alias("one"), ((F.coalesce("n", F.lit(0)) + 0.5) / (pairs.count() + 0.5 * SYMBOLS)).alias("p_one")
     )
     pair_terms = _discounted(pairs.withColumn("first", F.floor(F.col("pair") / one_bits)), "first")
     spare = pair_terms.groupBy("first").agg(F.first("spare").alias("spare"))
@@ -189,24 +184,23 @@ def quality_by_perplexity(
         .join(trusted.withColumn("trusted", F.lit(True)), "id", "left")
     )
     known = scores.where("trusted and chars > 0")
-    usual = known.groupBy("lang").agg((F.sum("log_p") / F.sum("chars")).alias("usual"))
-    usual_all = known.agg((F.sum("log_p") / F.sum("chars")).alias("usual_all"))
-    drawn = (
-        scores.join(usual, scores["lang"].eqNullSafe(usual["lang"]), "left").drop(usual["lang"]).join(F.broadcast(usual_all))
-        .withColumn("usual", F.coalesce("usual", "usual_all"))
-        .withColumn("perplexity", F.exp(-(F.col("log_p") + PRIOR_CHARS * F.coalesce("usual", F.lit(0.0)))
+    usual = known.groupBy(F.col("lang").alias("_lang")).agg((F.sum("log_p") / F.sum("chars")).alias("usual"))
+    usual_all = known.agg(F.sum("log_p") / F.sum("chars")).first()[0] or 0.0
+    drawn = cut_lineage(
+        scores.join(usual, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .withColumn("perplexity", F.exp(-(F.col("log_p") + PRIOR_CHARS * F.coalesce("usual", F.lit(usual_all)))
                                         / (F.col("chars") + PRIOR_CHARS)))
-        .drop("usual", "usual_all")
+        .select("id", "lang", "trusted", "perplexity", "variety")
     )
     bounds = [
         F.percentile_approx("perplexity", 1 - TRUSTED_TAIL, 100_000).alias("most"),
         F.percentile_approx("variety", TRUSTED_TAIL, 100_000).alias("least"),
     ]
-    by_lang = drawn.where("trusted").groupBy("lang").agg(*bounds)
-    overall = drawn.where("trusted").agg(*bounds).toDF("most_all", "least_all")
+    by_lang = drawn.where("trusted").groupBy(F.col("lang").alias("_lang")).agg(*bounds)
+    most, least = drawn.where("trusted").agg(*bounds).first()
     return (
-        drawn.join(by_lang, drawn["lang"].eqNullSafe(by_lang["lang"]), "left").drop(by_lang["lang"]).join(F.broadcast(overall))
-        .withColumns({"most": F.coalesce("most", "most_all"), "least": F.coalesce("least", "least_all")})
+        drawn.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .withColumns({"most": F.coalesce("most", F.lit(most).cast("double")), "least": F.coalesce("least", F.lit(least).cast("double"))})
         .select(F.col("id").alias(id_col), "lang", "perplexity", "most", "variety", "least",
                 F.expr("perplexity is not null and coalesce(perplexity <= most, true) and coalesce(variety >= least, true)")
                 .alias("keep"))
