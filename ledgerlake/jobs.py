@@ -324,6 +324,13 @@ def html_batch_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME,
     )
 
 
+def html_filings_to_report(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    return pipeline.html_filings_to_report(
+        spark, _pages(spark, root), read_table(spark, root, "concept_map"),
+        job_dir(spark, "html_filings_to_report"), loaded_at, run_time,
+    )
+
+
 def legacy_records_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME, run_time=DEFAULT_RUN_TIME) -> DataFrame:
     return loads.legacy_records_load(spark, _exports(spark, root), job_dir(spark, "legacy_records_load"), loaded_at, run_time)
 

@@ -103,3 +103,24 @@ def test_batch_filings_match_latest_per_file(spark, sf001):
     got = sorted((r.file_name, r.path) for r in pipeline.batch_filings(listing).select("file_name", "path").collect())
     want = sorted((r.file_name, r.path) for r in files.latest_per_file(files.scan_filings(listing)).collect())
     assert got == want
+
+
+def test_html_filings_to_report(spark, out_dir):
+    """Pages made up for this test: two years of one company, and a page without a company name."""
+    def page(year, revenue, name="<ix:nonNumeric name='n'>Acme</ix:nonNumeric>"):
+        return (f"{name}<ix:nonNumeric name='y'>{year}</ix:nonNumeric><ix:nonNumeric name='d'>10-K</ix:nonNumeric>"
+                f"<ix:nonFraction name='r' scale='6'>{revenue}</ix:nonFraction><ix:nonFraction name='i' scale='6'>30</ix:nonFraction>")
+
+    pages = spark.createDataFrame(
+        [("/a.htm", "a.htm", page(2021, 200)), ("/b.htm", "b.htm", page(2022, 250)), ("/c.htm", "c.htm", page(2023, 9, ""))],
+        "path string, file_name string, html string",
+    )
+    fields = [("n", "company_name"), ("y", "fiscal_year"), ("d", "document_type"), ("r", "revenue"), ("i", "net_income")]
+    cmap = spark.createDataFrame(fields, "name string, field string")
+    rows = pipeline.html_filings_to_report(spark, pages, cmap, out_dir, RUN, RUN).collect()
+    assert [(r.fiscal_year, r.value) for r in rows if r.section == "revenue_growth" and "percent" in r.metric] == [("2022", 25.0)]
+    margins = {r.fiscal_year: r.value for r in rows if r.section == "net_margin" and "percent" in r.metric}
+    assert margins == {"2021": 15.0, "2022": 12.0}
+    statuses = {r.file_name: r.status for r in spark.read.parquet(f"{out_dir}/load/status").collect()}
+    assert statuses == {"a.htm": "ok", "b.htm": "ok", "c.htm": "rejected"}
+    assert spark.read.json(f"{out_dir}/load/export").count() == 3
