@@ -1,16 +1,17 @@
-"""Perplexity of documents under a modified Kneser-Ney model of trusted text, and a quality filter on it."""
+"""Quality of documents against trusted text: perplexity of their characters, and how their words follow each other."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import byte_column, slices
+from ledgerlake.llm.words import byte_column, mix, slices, words_of
 from ledgerlake.session import cut_lineage
 
 # A document is rejected when fewer trusted documents of its language than this share are as odd.
@@ -19,6 +20,12 @@ TRUSTED_TAIL = 0.001
 PRIOR_CHARS = 50
 # From this length on, the entropy of ordinary language hardly grows any more.
 VARIETY_CHARS = 4096
+# Weight, in word pairs, of the language's usual word order: a few pairs say little about a text.
+PRIOR_PAIRS = 20
+# Text whose word pairs are counted by one task. The number of tasks grows with the text, their memory doesn't.
+SHARD_BYTES = 16 << 20
+# Bits of a word pair's hash; a slice's row takes the other 20.
+PAIR_BITS = 44
 SYMBOL_BITS = 7
 SYMBOLS = 1 << SYMBOL_BITS
 
@@ -155,19 +162,103 @@ def document_perplexity(docs: DataFrame, model: dict[str, DataFrame]) -> DataFra
     )
 
 
+def _deal_pairs(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that deals each document's word pairs, and the first words of these, to shards by hash."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = words_of(batch.column("text"))
+            pair, whole = words.runs(2)
+            row = words.row[whole].astype(np.uint64) << np.uint64(PAIR_BITS)
+            # The lowest bit tells first words from pairs.
+            grams = [pair[whole] & ~np.uint64(1), mix(words.hashes[whole]) | np.uint64(1)]
+            key = np.concatenate([row | gram & np.uint64((1 << PAIR_BITS) - 1) for gram in grams])
+            key, n = np.unique(key, return_counts=True)
+            row, gram = (key >> np.uint64(PAIR_BITS)).astype(np.int64), key & np.uint64((1 << PAIR_BITS) - 1)
+            shard = (mix(gram) % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            row, gram, n, shard = row[order], gram[order], n[order], shard[order]
+            # A text's grams in one shard lie together; so do all texts of a shard.
+            text = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(shard, prepend=-1))
+            used, first = np.unique(shard[text], return_index=True)
+            texts_at = pa.array(np.append(first, len(text)), pa.int32())
+            grams_at = pa.array(np.append(text[first], len(gram)), pa.int32())
+            yield pa.record_batch({
+                "shard": pa.array(used, pa.int32()),
+                "ids": pa.ListArray.from_arrays(texts_at, batch.column("id").take(pa.array(row[text]))),
+                "trusted": pa.ListArray.from_arrays(texts_at, batch.column("trusted").take(pa.array(row[text]))),
+                "sizes": pa.ListArray.from_arrays(texts_at, pa.array(np.diff(np.append(text, len(gram))), pa.int32())),
+                "low": pa.ListArray.from_arrays(grams_at, pa.array(gram.astype(np.uint32).view(np.int32))),
+                "high": pa.ListArray.from_arrays(grams_at, pa.array((gram >> np.uint64(32)).astype(np.int16))),
+                "n": pa.ListArray.from_arrays(grams_at, pa.array(n, pa.int32())),
+            })
+
+    return deal
+
+
+def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a shard's grams in trusted texts, and sum each text's logarithms of these counts."""
+    parts = [batch for batch in batches if batch.num_rows]
+    if not parts:
+        return
+    shard = pa.Table.from_batches(parts)
+
+    def column(name: str) -> np.ndarray:
+        return pc.list_flatten(shard[name]).to_numpy()
+
+    ids = column("ids")
+    row = np.repeat(np.arange(len(ids)), column("sizes"))
+    gram = column("high").astype(np.int64) << 32 | column("low").view(np.uint32)
+    n = column("n")
+    own = n * column("trusted")[row]
+    is_pair = gram & 1 == 0
+    _, place = np.unique(gram, return_inverse=True)
+    # What a trusted text says itself is no evidence for it.
+    others = np.bincount(place, own)[place] - own
+    value = np.where(is_pair, n, -n) * np.log(others + 0.5)
+    yield pa.record_batch({
+        "id": pa.array(ids), "pairs": pa.array(np.bincount(row, n * is_pair, len(ids)).astype(np.int64)),
+        "log_order": pa.array(np.bincount(row, value, len(ids))),
+    })
+
+
+def word_order(texts: DataFrame) -> DataFrame:
+    """``(id, pairs, log_order)``: word pairs of each id's text, and the log probability of their second words.
+
+    ``texts`` has ``id``, ``text`` and ``trusted`` (0 or 1). The probability of a
+    word after another is the pair's count over the first word's, both with a half
+    added, in all other trusted texts. No pair is left out, however rare: pairs are
+    dealt by hash to as many shards as the text needs, each shard counts its own
+    and sums them per text, and only these sums are shuffled again. Texts under two
+    words give no row.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + size // SHARD_BYTES
+    dealt = texts.select("id", "text", "trusted").mapInArrow(
+        _deal_pairs(shards),
+        "shard int, ids array<long>, trusted array<int>, sizes array<int>, low array<int>, high array<short>, n array<int>",
+    )
+    return (
+        dealt.repartitionById(shards, "shard").mapInArrow(_score_pairs, "id long, pairs long, log_order double")
+        .groupBy("id").agg(F.sum("pairs").alias("pairs"), F.sum("log_order").alias("log_order"))
+    )
+
+
 def quality_by_perplexity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> DataFrame:
-    """``(<id_col>, lang, perplexity, most, variety, least, keep)`` for each document id.
+    """``(<id_col>, lang, perplexity, most, variety, least, disorder, wildest, keep)`` for each document id.
 
     The model learns from all documents that ``labels`` (``doc_id, quality``)
     marks with quality 1. A document is kept unless its perplexity is above
     ``most``, which 99.9% of its language's trusted documents stay under, or its
     variety is below ``least``, which 99.9% of them reach: endless repetition is
-    easy to predict and still worthless. Languages without trusted documents use
-    the bounds of all trusted documents. The log perplexity of short texts is
-    drawn towards the language's mean, so that a few odd characters don't reject
-    a text.
+    easy to predict and still worthless. Nor is it kept if its ``disorder``, the
+    perplexity of its words after the word before (see ``word_order``), is above
+    ``wildest``, which 99.9% of them stay under: shuffled words are made of ordinary
+    characters. Languages without trusted documents use the bounds of all trusted
+    documents. Both log perplexities of short texts are drawn towards the
+    language's mean, so that a few odd characters or words don't reject a text.
 
     Null and empty texts have no perplexity and are not kept: they hold nothing
     to learn from. Rows that share an id are scored as one text, rows with a null
@@ -178,32 +269,40 @@ def quality_by_perplexity(
     ).where("id is not null")
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("id")).distinct()
     model = train_model(texts.join(trusted, "id", "left_semi"))
+    marked = texts.join(trusted.withColumn("trusted", F.lit(1)), "id", "left").fillna(0, "trusted")
     scores = cut_lineage(
         texts.groupBy("id").agg(F.max("lang").alias("lang"))
         .join(document_perplexity(texts, model), "id", "left")
+        .join(word_order(marked), "id", "left")
         .join(trusted.withColumn("trusted", F.lit(True)), "id", "left")
     )
     known = scores.where("trusted and chars > 0")
-    usual = known.groupBy(F.col("lang").alias("_lang")).agg((F.sum("log_p") / F.sum("chars")).alias("usual"))
-    usual_all = known.agg(F.sum("log_p") / F.sum("chars")).first()[0] or 0.0
+    usual = known.groupBy(F.col("lang").alias("_lang")).agg(
+        (F.sum("log_p") / F.sum("chars")).alias("usual"), F.try_divide(F.sum("log_order"), F.sum("pairs")).alias("usual_order")
+    )
+    usual_all, order_all = (x or 0.0 for x in known.agg(
+        F.sum("log_p") / F.sum("chars"), F.try_divide(F.sum("log_order"), F.sum("pairs"))).first())
     drawn = cut_lineage(
         scores.join(usual, F.col("lang").eqNullSafe(F.col("_lang")), "left")
         .withColumn("perplexity", F.exp(-(F.col("log_p") + PRIOR_CHARS * F.coalesce("usual", F.lit(usual_all)))
                                         / (F.col("chars") + PRIOR_CHARS)))
-        .select("id", "lang", "trusted", "perplexity", "variety")
+        .withColumn("disorder", F.exp(-(F.coalesce("log_order", F.lit(0.0)) + PRIOR_PAIRS * F.coalesce("usual_order", F.lit(order_all)))
+                                      / (F.coalesce("pairs", F.lit(0)) + PRIOR_PAIRS)))
+        .select("id", "lang", "trusted", "perplexity", "variety", "disorder")
     )
     bounds = [
         F.percentile_approx("perplexity", 1 - TRUSTED_TAIL, 100_000).alias("most"),
         F.percentile_approx("variety", TRUSTED_TAIL, 100_000).alias("least"),
+        F.percentile_approx("disorder", 1 - TRUSTED_TAIL, 100_000).alias("wildest"),
     ]
     by_lang = drawn.where("trusted").groupBy(F.col("lang").alias("_lang")).agg(*bounds)
-    most, least = drawn.where("trusted").agg(*bounds).first()
+    overall = drawn.where("trusted").agg(*bounds).first().asDict()
     return (
         drawn.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .withColumns({"most": F.coalesce("most", F.lit(most).cast("double")), "least": F.coalesce("least", F.lit(least).cast("double"))})
-        .select(F.col("id").alias(id_col), "lang", "perplexity", "most", "variety", "least",
-                F.expr("perplexity is not null and coalesce(perplexity <= most, true) and coalesce(variety >= least, true)")
-                .alias("keep"))
+        .withColumns({name: F.coalesce(name, F.lit(bound).cast("double")) for name, bound in overall.items()})
+        .select(F.col("id").alias(id_col), "lang", "perplexity", "most", "variety", "least", "disorder", "wildest",
+                F.expr("perplexity is not null and coalesce(perplexity <= most, true) and coalesce(variety >= least, true)"
+                       " and coalesce(disorder <= wildest, true)").alias("keep"))
     )
 
 
