@@ -20,9 +20,9 @@ BAD_HOST_WORDS = ["adult", "casino", "porn", "spam", "xxx"]
 
 # Levels of the path tree; what lies deeper belongs to the last level's branch.
 LEVELS = 3
-# A level with more different names than this at one place holds a variable part.
-MOST_BRANCHES = 20
-# Branches whose share of bad pages differs from their parent's by fewer standard errors are merged.
+# A name with no more pages than this at its place, such as a title or a user, is taken for a variable part.
+RARE_PAGES = 2
+# Branches whose share of bad pages differs from that of their siblings by fewer standard errors are merged.
 SAME_ERRORS = 2.0
 # Pages that a template's own labels are weighed against, and from which smoothed share on it is rejected.
 PRIOR_PAGES, REJECTED_SHARE = 5.0, 0.5
@@ -57,9 +57,10 @@ def path_templates(urls: DataFrame) -> DataFrame:
     """``(host, shape, template, bad_share)`` for each path shape of each host.
 
     ``urls`` has ``host``, ``shape`` (see ``judge_urls``) and ``bad``: 1, 0, or null where no label is known.
-    Level by level from the top, a place with too many different names becomes a
-    wildcard, and so do labelled branches that are as good or bad as all branches
-    at their place. What is left is the host's template tree. Shares are smoothed
+    Level by level from the top, labelled branches that are as good or bad as their
+    labelled siblings become one wildcard, together with unlabelled names that
+    hardly repeat. A labelled branch that differs stays on its own, however many
+    siblings it has. What is left is the host's template tree. Shares are smoothed
     with that of all labelled pages.
     """
     tree = urls.groupBy("host", "shape").agg(
@@ -68,18 +69,17 @@ def path_templates(urls: DataFrame) -> DataFrame:
     tree = cut_lineage(tree.withColumn("template", F.lit("")))
     for level in range(LEVELS):
         branch = tree.groupBy("host", "template", F.col("shape")[level].alias("name")).agg(
-            F.sum("known").alias("known"), F.sum("bad").alias("bad")
+            F.sum("pages").alias("pages"), F.sum("known").alias("known"), F.sum("bad").alias("bad")
         )
-        place = branch.groupBy("host", "template").agg(
-            F.count(F.lit(1)).alias("_names"), F.sum("known").alias("_known"), F.sum("bad").alias("_bad")
-        )
-        share = F.try_divide("_bad", "_known")
-        error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.col("known"))
-        same = (F.col("known") > 0) & (F.col("known") < F.col("_known")) & (
-            F.abs(F.try_divide("bad", "known") - share) < SAME_ERRORS * error)
+        place = branch.groupBy("host", "template").agg(F.sum("known").alias("_known"), F.sum("bad").alias("_bad"))
+        share, others = F.try_divide("_bad", "_known"), F.col("_known") - F.col("known")
+        error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) * (F.try_divide(F.lit(1), "known") + F.try_divide(F.lit(1), others)))
+        # Null, and so not alike, where the branch or all its siblings have no label.
+        alike = F.abs(F.try_divide("bad", "known") - F.try_divide(F.col("_bad") - F.col("bad"), others)) < SAME_ERRORS * error
+        variable = (F.col("known") == 0) & (F.col("pages") <= RARE_PAGES)
         named = branch.join(place, ["host", "template"]).select(
             "host", "template", "name",
-            F.when((F.col("_names") > MOST_BRANCHES) | F.coalesce(same, F.lit(False)), "*").otherwise(F.col("name")).alias("_as"),
+            F.when(variable | alike, "*").otherwise(F.col("name")).alias("_as"),
         )
         tree = (
             tree.withColumn("name", F.col("shape")[level]).join(named, ["host", "template", "name"])

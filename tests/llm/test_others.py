@@ -107,3 +107,14 @@ def test_url_verdicts(spark):
     assert [rows[i].verdict for i in (0, 4, 5, 7, 9)] == ["allow", "block", "allow", "block", "allow"]
     assert {rows[i].verdict for i in range(13, 53)} == {"block"} and {rows[i].verdict for i in range(53, 93)} == {"allow"}
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_blocked_section_leaves_many_siblings_alone(spark):
+    """Whether a host has few sections or many, only the section with the bad label is blocked."""
+    for sections in (5, 60):
+        urls = [f"http://www.example.com/de/{i}" for i in range(30)]
+        urls += [f"http://www.example.com/{'qrstuvwxyz'[i // 10]}{'qrstuvwxyz'[i % 10]}/{i}" for i in range(sections)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+        assert {verdicts[i] for i in range(30)} == {"block"}
+        assert {verdicts[i] for i in range(30, len(urls))} == {"allow"}
