@@ -74,5 +74,6 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked."""
-    return url_filter.judge_urls(_table(spark, root, "pages"))
+    """Whether each page's URL is allowed or blocked, by rules and by what the pages of its template hold."""
+    pages = _table(spark, root, "pages").select("page_id", "url", url_filter.page_label().alias("bad"))
+    return url_filter.judge_urls(pages, label_col="bad")

@@ -17,6 +17,9 @@ RULES = [
 ]
 # Words in a host's name that mark pages nobody should train on.
 BAD_HOST_WORDS = ["adult", "casino", "porn", "spam", "xxx"]
+# Whole words that speak against a page: one in its URL, or this many in its HTML.
+BAD_WORDS = [*BAD_HOST_WORDS, "bets", "betting", "gambling", "jackpot", "pills", "poker", "viagra"]
+BAD_MENTIONS = 3
 
 # Levels of the path tree; what lies deeper belongs to the last level's branch.
 LEVELS = 3
@@ -38,6 +41,15 @@ def with_parts(pages: DataFrame, url_col: str = "url") -> DataFrame:
     })
 
 
+def page_label(url_col: str = "url", html_col: str = "html") -> Column:
+    """1 for a page whose URL or HTML has bad words, 0 for other pages with HTML, null where only a clean URL is known."""
+    word = f"(?i)(?<![a-z])(?:{'|'.join(BAD_WORDS)})(?![a-z])"
+    html = F.col(html_col).cast("string")
+    return (
+        F.when(F.col(url_col).rlike(word) | (F.regexp_count(html, F.lit(word)) >= BAD_MENTIONS), 1).when(html != "", 0)
+    )
+
+
 def rule_of(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits ``host`` and ``path``, and its verdict; null where none does."""
     name, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -96,25 +108,29 @@ def path_templates(urls: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, id_col: str = "page_id", url_col: str = "url",
+    label_col: str | None = None,
 ) -> DataFrame:
     """``(<id_col>, host, path, rule, verdict, template, bad_share)`` for every row.
 
     The longest fitting rule decides. Elsewhere the verdict is that of the path's
     template on its host: ``block`` if the smoothed share of bad pages among its
-    labelled ones is a half or more. Labels come from the rules, and from host
-    names with a word that marks bad sites. URLs without a host are allowed.
+    labelled ones is a half or more. Labels are those of ``label_col`` (1 bad, 0
+    good, null unknown; see ``page_label``), and 1 for all pages of hosts whose name
+    has a word that marks bad sites. Pages without either count as their rule says.
+    URLs without a host are allowed.
     Repeated rows are judged each.
     """
     name, verdict = rule_of(rules)
     bad_name = F.lit(False)
     for word in BAD_HOST_WORDS:
         bad_name = bad_name | F.col("host").contains(word)
-    urls = with_parts(pages.select(F.col(id_col), F.col(url_col).alias("url"))).select(
-        id_col, "host", "path", name.alias("rule"), verdict.alias("_said"), _levels().alias("shape")
+    label = F.col(label_col) if label_col else F.lit(None)
+    urls = with_parts(pages.select(F.col(id_col), F.col(url_col).alias("url"), label.cast("int").alias("_label"))).select(
+        id_col, "host", "path", name.alias("rule"), verdict.alias("_said"), _levels().alias("shape"), "_label"
     )
     urls = cut_lineage(urls)
-    bad = F.when(F.col("_said").isNotNull(), (F.col("_said") == "block").cast("int")).when(bad_name, 1)
+    bad = F.when(bad_name, 1).otherwise(F.coalesce("_label", (F.col("_said") == "block").cast("int")))
     judged = path_templates(urls.where("host != ''").select("host", "shape", bad.alias("bad")))
     return urls.join(judged, ["host", "shape"], "left").select(
         id_col, "host", "path", "rule",

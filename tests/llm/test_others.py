@@ -118,3 +118,16 @@ def test_blocked_section_leaves_many_siblings_alone(spark):
         verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
         assert {verdicts[i] for i in range(30)} == {"block"}
         assert {verdicts[i] for i in range(30, len(urls))} == {"allow"}
+
+
+def test_page_labels_find_the_bad_section_of_a_good_host(spark):
+    # Made-up pages; the last one of each section has no HTML.
+    bad, good = "<p>Poker, casino and JACKPOT</p>", "<p>The alphabets of a casino</p>"
+    rows = [(f"http://fine.example.org/{name}/{i}", html if i < 12 else None)
+            for name, html in (("play", bad), ("news", good), ("help", good)) for i in range(13)]
+    rows += [(f"http://free-bets.example.com/a/{i}", None) for i in range(12)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    labelled = pages.withColumn("bad", url_filter.page_label())
+    assert [r.bad for r in labelled.orderBy("page_id").collect()] == [1] * 12 + [None] + 2 * ([0] * 12 + [None]) + [1] * 12
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(labelled, label_col="bad").collect()}
+    assert [verdicts[i] for i in range(len(rows))] == ["block"] * 13 + ["allow"] * 26 + ["block"] * 12
