@@ -27,8 +27,8 @@ BLOCK_WEIGHT, TEXT_WEIGHT = 1 << 20, 1 << 10
 CELLS = 1 << 22
 
 
-def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(row, shingle, count)`` for every distinct shingle of a row; a row under five words is one shingle."""
+def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, shingle)`` for every distinct shingle of a row; a row under five words is one shingle."""
     value, whole = words.runs(SHINGLE_WORDS)
     sizes = np.diff(words.first)
     short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS))
@@ -38,8 +38,8 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         whole[at.start] = True
     # One sort key holds the row (20 bits: a slice has fewer rows) and 44 bits of the hash.
     key = (words.row[whole].astype(np.uint64) << np.uint64(44)) | (value[whole] >> np.uint64(20))
-    key, count = np.unique(key, return_counts=True)
-    return (key >> np.uint64(44)).astype(np.int64), key & np.uint64((1 << 44) - 1), count
+    key = np.unique(key)
+    return (key >> np.uint64(44)).astype(np.int64), key & np.uint64((1 << 44) - 1)
 
 
 def signatures(row: np.ndarray, element: np.ndarray, weight: np.ndarray, rows: int, size: int) -> np.ndarray:
@@ -71,7 +71,9 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in slices(batches, "text"):
         words = words_of(batch.column("text"))
         rows = batch.num_rows
-        held = signatures(*shingles(words), rows, BANDS * BAND_ROWS)
+        row, element = shingles(words)
+        # All weights are one, as links compare sets: a line may come once in one copy and often in another.
+        held = signatures(row, element, np.ones(len(row)), rows, BANDS * BAND_ROWS)
         steps = np.arange(BANDS * BAND_ROWS, dtype=np.uint64)
         bands = mix(mix(held + steps * np.uint64(0x9E3779B97F4A7C15)).reshape(rows, BANDS, BAND_ROWS).sum(axis=2))
         place = (np.arange(len(words.row)) - words.first[words.row]).astype(np.uint64)
@@ -93,7 +95,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        row, element, _ = shingles(words_of(batch.column("text")))
+        row, element = shingles(words_of(batch.column("text")))
         ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
         yield pa.record_batch({
             "id": batch.column("id"),
