@@ -86,7 +86,8 @@ def _searcher(ids: list[int], texts: list[str]) -> Callable[[Iterator[pa.RecordB
             for row, item, start in sorted(starts):
                 pattern = patterns[item]
                 spare = int(len(pattern) * ERROR_RATE)
-                if start <= reached.get((row, item), -1) or best.get((row, item)) == 0:
+                # A passage without its first words may seem to start before the text, even below zero.
+                if (row, item) in reached and start <= reached[row, item] or best.get((row, item)) == 0:
                     continue
                 low = max(start - spare, int(words.first[row]))
                 # Starts up to `spare` words on mean the same passage: look at their stretch as well.
