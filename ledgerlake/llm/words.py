@@ -1,7 +1,8 @@
 """Word hashes of whole texts, computed on Arrow batches a few megabytes at a time.
 
-A word is a run of ASCII letters, digits and non-ASCII characters; A-Z count as
-a-z. Null and empty texts have no words.
+A word is a run of ASCII letters, digits and non-ASCII characters, or with the
+tables ``SPACED`` and ``SPACED_LOWER`` whatever stands between ASCII white space.
+A-Z count as a-z except with ``SPACED``. Null and empty texts have no words.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ for _byte in range(256):
     if chr(_byte).isascii() and chr(_byte).isalnum() or _byte >= 128:
         FOLD[_byte] = ord(chr(_byte).lower()) if _byte < 128 else _byte
 
+SPACED = np.arange(256, dtype=np.uint8)
+SPACED[0] = 255  # a zero ends words, and no UTF-8 text holds this byte
+SPACED[[9, 10, 11, 12, 13, 32]] = 0
+SPACED_LOWER = SPACED.copy()
+SPACED_LOWER[65:91] += 32
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (the splitmix64 finaliser)."""
@@ -32,11 +39,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of some rows: word ``i`` belongs to row ``row[i]``; row ``r`` has words ``first[r]:first[r + 1]``."""
+    """The words of some rows: word ``i`` belongs to row ``row[i]``; row ``r`` has words ``first[r]:first[r + 1]``.
+
+    ``start`` and ``length`` give each word's bytes in the array of ``byte_column``.
+    """
 
     hashes: np.ndarray
     row: np.ndarray
     first: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``size`` words from each word on, and where such a run stays in its row."""
@@ -72,9 +84,9 @@ def slices(batches: Iterator[pa.RecordBatch], text_col: str, limit: int = SLICE_
             start = end
 
 
-def words_of(texts: pa.Array) -> Words:
+def words_of(texts: pa.Array, fold: np.ndarray = FOLD) -> Words:
     data, at = byte_column(texts)
-    folded = FOLD[data]
+    folded = fold[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = folded != 0
     begins = inside.copy()
@@ -96,4 +108,4 @@ def words_of(texts: pa.Array) -> Words:
     for i in np.flatnonzero(length > LONG_WORD):
         hashes[i] = xxhash.xxh3_64_intdigest(folded[start[i] : start[i] + length[i]].tobytes())
     first = np.searchsorted(start, at)
-    return Words(hashes, np.repeat(np.arange(len(at) - 1), np.diff(first)), first)
+    return Words(hashes, np.repeat(np.arange(len(at) - 1), np.diff(first)), first, start, length)
