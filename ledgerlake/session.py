@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,18 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ledgerlake/{job}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table on shared storage and continue from there.
+
+    Does what ``cut_lineage`` does in a fraction of the space, as tables are
+    compressed by column. The table stays until someone removes it: it lies
+    below ``job_dir`` for ``stored``, under the name and a random part.
+    """
+    path = f"{job_dir(df.sparkSession, 'stored')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_stamp(run_time: dt.datetime) -> str:
     """Snapshot partition value for a run, ``yyyyMMdd_HHmmss``."""
     return run_time.strftime("%Y%m%d_%H%M%S")
