@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlake.llm import (
-    decontamination, licenses, mixing, near_duplicates, nearest_vectors, perplexity, personal_data, token_counts, url_filter,
+    decontamination, licenses, mixing, near_duplicates, nearest_vectors, perplexity, personal_data,
+    token_alignment, token_counts, url_filter,
 )
 from ledgerlake.session import cut_lineage
 from ledgerlake.sources.tables import table_path
@@ -67,6 +68,11 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.token_counts(_table(spark, root, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.alignment_summary(_table(spark, root, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, root, "embeddings")
