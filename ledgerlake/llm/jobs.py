@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlake.llm import (
-    decontamination, licenses, mixing, near_duplicates, nearest_vectors, perplexity, personal_data,
-    token_alignment, token_counts, url_filter,
+    decontamination, licenses, markov_states, mixing, near_duplicates, nearest_vectors, perplexity,
+    personal_data, token_alignment, token_counts, url_filter,
 )
 from ledgerlake.session import cut_lineage
 from ledgerlake.sources.tables import table_path
@@ -73,6 +73,12 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_alignment.alignment_summary(_table(spark, root, "documents"))
 
 
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document by a model of nine tenths of them; a checksum of the id holds out the rest."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return markov_states.score_texts(_table(spark, root, "documents"), held_out)
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, root, "embeddings")
