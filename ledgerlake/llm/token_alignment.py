@@ -22,6 +22,9 @@ LONG_SPACE = 50_000
 # Linked id pairs that are sent to all tasks: some 40 MB. More are joined by shuffling both sides.
 BROADCAST_PAIRS = 500_000
 
+# Text that is encoded at once; its tokens take some 60 times the space until they are written out.
+SLICE_BYTES = 1 << 20
+
 LINKS_TYPE = "array<struct<a:int,b:int,n:int>>"
 
 
@@ -86,7 +89,7 @@ def _aligner(byte_file: str, piece_model: bytes):
         closing = [_printed(len(side), mark) for side, mark in zip(pieces, "|;")]
         link_type = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             rows = []
             for text, b in zip(texts, second.encode(texts, num_threads=1)):
