@@ -64,9 +64,7 @@ def _kind(value: Column) -> Column:
 
 
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-
-
-_JSON_STRING = r'''(?s)\A"(?:[^"\\]|\\.)*+"\z'''
+_WHOLE_STRING = r'''(?s)\A"(?:[^"\\]|\\.)*+"\z'''
 
 
 def parse_json_value(text: Column) -> tuple[Column, Column]:
@@ -86,7 +84,7 @@ def parse_json_value(text: Column) -> tuple[Column, Column]:
     ends_right = (
         F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
         .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
-        .when(kind == "STRING", trimmed.rlike(_JSON_STRING))
+        .when(kind == "STRING", trimmed.rlike(_WHOLE_STRING))
         .when(kind.rlike(_NUMBER_TYPE), trimmed.rlike(_JSON_NUMBER))
         .otherwise(trimmed.isin("true", "false", "null"))
     )

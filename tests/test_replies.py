@@ -238,3 +238,20 @@ def test_parse_matches_plain_python_on_generated_replies(spark, texts):
         assert list(r.reasons) == reasons, (r.file_name, texts[int(r.file_name[1:-4])])
         for k, v in fields.items():
             assert getattr(r, k) == v, (r.file_name, k)
+
+
+def test_escaped_structure_characters(spark):
+    """Made-up replies: any character may be escaped, and nothing may follow the value."""
+    escape = lambda text: "".join(f"\\u{ord(c):04x}" if c in ",:{}[]\"\\é" else c for c in text)
+    names = ['Acme, Inc.', 'a{b}c', '[x]: "y"', 'back\\slash', 'Société', '}', '{"a": 1}']
+    rows = []
+    for i, name in enumerate(names):
+        good = variant(document_info__company_name="@").replace("@", escape(name))
+        assert json.loads(good)["document_info"]["company_name"] == name
+        plain = variant(document_info__company_name=name)
+        rows += [(f"good{i}", good, name), (f"plain{i}", plain, name)]
+        rows += [(f"{end}{i}", good + end, None) for end in ("}", " ]", ",", " x", "{}", " 1", '""')]
+    found = replies.parse_records(spark.createDataFrame(rows, "file_name string, text string, wanted string")).collect()
+    wanted = {file_name: name for file_name, _, name in rows}
+    for row in found:
+        assert (row.valid_json, row.company_name) == (wanted[row.file_name] is not None, wanted[row.file_name]), row
