@@ -28,6 +28,7 @@ _MARK = "\u0001"
 # script and style blocks, and the marker character used to cut the page.
 _NOT_CONTENT = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|\x01"
 _FACT_TAG = r"(?i)(<\s*/?\s*ix:non(?:fraction|numeric)\b" + TAG_REST + ")"
+_OPEN_TAG = "^(<" + TAG_REST + ")"
 # name = value, the value double-quoted, single-quoted or bare; group 1 is the name, group 3 the value.
 _ATTR = r"""([A-Za-z_:][-A-Za-z0-9_:.]*)\s*=\s*(["']?)((?<=")[^"]*|(?<=')[^']*|(?<!["'])[^\s"'>]+)\2"""
 
@@ -75,7 +76,7 @@ aggregate(
 def _kinds(segs: Column) -> Column:
     """Per segment: 1 opening, 2 self-closing, -1 closing, 0 none; and the fact type."""
     def classify(s: Column) -> Column:
-        tag = F.regexp_extract(s, r"^(<[^>]*>)", 1)
+        tag = F.regexp_extract(s, _OPEN_TAG, 1)
         fact_type = F.lower(F.regexp_extract(tag, r"(?i)ix:(non(?:fraction|numeric))", 1))
         # Self-closing only when the "/" is not part of an unquoted attribute value.
         self_closing = F.regexp_replace(tag, _ATTR, "").rlike(r"/\s*>$")
@@ -122,7 +123,7 @@ def extract_facts(pages: DataFrame) -> DataFrame:
     def fact(p: Column, i: Column) -> Column:
         segs = F.col("segs")
         opening = F.element_at(segs, p["o"])
-        tag = F.regexp_extract(opening, r"^(<[^>]*>)", 1)
+        tag = F.regexp_extract(opening, _OPEN_TAG, 1)
         raw = F.array_join(F.slice(segs, p["o"], p["c"] - p["o"]), "")
         return F.struct(
             i.alias("fact_pos"),

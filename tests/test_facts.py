@@ -204,3 +204,16 @@ def test_extractor_matches_plain_python_on_generated_pages(spark):
         assert got == expected, pages
 
     check()
+
+
+def test_quoted_values_may_hold_a_closing_bracket(spark):
+    """Made-up page whose attributes hold ">" and "/>", also in a fact that closes itself."""
+    html = (
+        '<ix:nonFraction format="a>b" name="x:R" scale="6" sign="-">5</ix:nonFraction>'
+        "<ix:nonNumeric title='p>q' name=\"x:E\"/>after"
+        '<ix:nonNumeric title="/>" name="x:T">text</ix:nonNumeric>'
+    )
+    page = spark.createDataFrame([("p", "f.htm", html)], "path string, file_name string, html string")
+    rows = sorted(facts.fact_rows(facts.extract_facts(page)).collect(), key=lambda r: r.fact_pos)
+    assert [(r.name, r.value_text, r.value_millions) for r in rows] == [("x:R", None, -5.0), ("x:E", "", None), ("x:T", "text", None)]
+    assert rows[0].attrs == {"format": "a>b", "name": "x:R", "scale": "6", "sign": "-"}
