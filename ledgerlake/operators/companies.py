@@ -71,6 +71,7 @@ def filing_latency(messages: DataFrame) -> DataFrame:
     Names other than ``<company>-<yyyymmdd>.pdf`` with a real date give no row.
     """
     name = F.col("file_name")
+    utc_date = F.to_date(F.to_utc_timestamp("replied_at", F.current_timezone()))
     dated = latest_reply(messages).select(
         F.regexp_extract(name, _PERIOD_FILE, 1).alias("company"),
         F.try_to_date(F.regexp_extract(name, _PERIOD_FILE, 2), "yyyyMMdd").alias("period_end"), "created_at",
@@ -79,7 +80,7 @@ def filing_latency(messages: DataFrame) -> DataFrame:
         dated.where("company != '' and period_end is not null")
         .groupBy("company", "period_end").agg(F.min("created_at").alias("replied_at"))
         .select("company", "period_end", F.date_format("period_end", "yyyy").alias("fiscal_year"), "replied_at",
-                F.date_diff(F.to_date("replied_at"), "period_end").alias("latency_days"))
+                F.date_diff(utc_date, "period_end").alias("latency_days"))
     )
 
 
