@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import analysis, companies, extraction, facts, files, quality, records, replies, statements
+from ledgerlake.operators import (
+    analysis, companies, concepts, extraction, facts, files, history, panel, quality, records, replies,
+    statements, worklist,
+)
 from ledgerlake.plans import loads, pipeline, reconcile, report
 from ledgerlake.schemas import STATUS_OK
 from ledgerlake.session import DEFAULT_RUN_TIME, job_dir, run_stamp
@@ -234,8 +237,44 @@ def statement_snapshots(spark: SparkSession, root: str, run_time=DEFAULT_RUN_TIM
     return records.statement_snapshots(accepted, run_time)
 
 
+def _replaced(frame: DataFrame, spark: SparkSession, job: str) -> DataFrame:
+    """Write a job's table over its last one and read it back."""
+    path = f"{job_dir(spark, job)}/{job}.parquet"
+    sinks.write_frame(frame, path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def record_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store every version of each file's exported record, with the time it held."""
+    return _replaced(history.record_version_history(_exports(spark, root)), spark, "record_version_history")
+
+
+def stored_figure_sources(spark: SparkSession, root: str) -> DataFrame:
+    return history.stored_figure_sources(*_store(spark, root), _exports(spark, root))
+
+
 # Companies.
 
+def company_year_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Store one clean row per company and fiscal year."""
+    return _replaced(panel.company_year_panel(*_store(spark, root)), spark, "company_year_panel")
+
+
+def prior_year_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return panel.prior_year_restatements(_prior_figures(spark, root), panel.company_year_panel(*_store(spark, root)))
+
+
+def backfill_missing_years(spark: SparkSession, root: str) -> DataFrame:
+    """Find company-years that only the next year's report has, and store the panel together with them."""
+    stored = company_year_panel(spark, root)
+    added = _replaced(panel.backfill_missing_years(_prior_figures(spark, root), stored), spark, "backfill_missing_years")
+    both = stored.withColumn("backfilled", F.lit(False)).unionByName(
+        added.drop("file_name").withColumn("backfilled", F.lit(True)), allowMissingColumns=True
+    )
+    _replaced(both, spark, "backfilled_panel")
+    return added
+
+
 def companies_overview(spark: SparkSession, root: str) -> DataFrame:
     return companies.companies_overview(*_store(spark, root))
 
@@ -259,6 +298,10 @@ def latest_per_file(spark: SparkSession, root: str) -> DataFrame:
     return files.latest_per_file(files.scan_filings(read_table(spark, root, "filing_pdfs")))
 
 
+def extraction_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return worklist.extraction_worklist(latest_per_file(spark, root), _replies(spark, root))
+
+
 # Inline-XBRL report pages.
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +350,20 @@ def conflicting_facts(spark: SparkSession, root: str) -> DataFrame:
     return facts.conflicting_facts(_facts(spark, root), read_table(spark, root, "concept_map"))
 
 
+def balance_identity_facts(spark: SparkSession, root: str) -> DataFrame:
+    return concepts.balance_identity_facts(_facts(spark, root), read_table(spark, root, "concept_map"), _pages(spark, root))
+
+
+def _prior_figures(spark: SparkSession, root: str) -> DataFrame:
+    return panel.prior_year_figures(_facts(spark, root), read_table(spark, root, "concept_map"), _pages(spark, root))
+
+
+def concept_field_proposals(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.concept_field_proposals(
+        _pages(spark, root), read_table(spark, root, "concept_map"), _replies(spark, root)
+    )
+
+
 # Batch loads, the report and reconciliation. Outputs go under the job's shared folder.
 
 def reply_batch_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME, run_time=DEFAULT_RUN_TIME,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import facts, replies
+from ledgerlake.operators import concepts, facts, replies
 from ledgerlake.operators.layout import filter_computed
 from ledgerlake.schemas import METRIC_FIELDS, STATUS_OK
 
@@ -17,6 +17,14 @@ def _stem(col: str = "file_name"):
     return F.regexp_replace(F.col(col), r"\.[^.]*$", "")
 
 
+def _reply_figures(thread_messages: DataFrame) -> DataFrame:
+    """The metrics ``r`` of each filing's accepted reply, by ``stem``; of several the greatest file name counts."""
+    recs = filter_computed(replies.file_records(thread_messages), F.col("status") == STATUS_OK).withColumn(
+        "stem", _stem()
+    )
+    return recs.groupBy("stem").agg(F.max_by(F.struct(*METRIC_FIELDS), F.col("file_name")).alias("r"))
+
+
 def html_reply_reconciliation(
     pages: DataFrame, concept_map: DataFrame, thread_messages: DataFrame, tolerance: float = TOLERANCE_MILLIONS
 ) -> DataFrame:
@@ -30,13 +38,7 @@ def html_reply_reconciliation(
     html_one = html.groupBy("stem").agg(
         F.max_by(F.struct(*METRIC_FIELDS), F.col("path")).alias("h")
     )
-    recs = filter_computed(replies.file_records(thread_messages), F.col("status") == STATUS_OK).withColumn(
-        "stem", _stem()
-    )
-    reply_one = recs.groupBy("stem").agg(
-        F.max_by(F.struct(*METRIC_FIELDS), F.col("file_name")).alias("r")
-    )
-    pairs = html_one.join(reply_one, "stem", "inner")
+    pairs = html_one.join(_reply_figures(thread_messages), "stem", "inner")
     cells = F.array(*[
         F.struct(F.lit(m).alias("field"), F.col(f"h.{m}").alias("html_value"), F.col(f"r.{m}").alias("reply_value"))
         for m in METRIC_FIELDS
@@ -45,3 +47,10 @@ def html_reply_reconciliation(
     h, r = F.col("html_value"), F.col("reply_value")
     differs = (h.isNull() != r.isNull()) | (h.isNotNull() & r.isNotNull() & (F.abs(h - r) > F.lit(tolerance)))
     return long.where(differs)
+
+
+def concept_field_proposals(pages: DataFrame, concept_map: DataFrame, thread_messages: DataFrame) -> DataFrame:
+    """Record fields that fact concepts probably feed, from filings that have both a report page and an accepted reply."""
+    chosen = pages.groupBy(_stem().alias("filing")).agg(F.max("path").alias("path"))
+    records = _reply_figures(thread_messages).select(F.col("stem").alias("filing"), "r.*")
+    return concepts.concept_field_proposals(facts.extract_facts(pages), chosen, records, concept_map)
