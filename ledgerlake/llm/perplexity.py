@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import byte_column, mix, slices, words_of
+from ledgerlake.llm.words import byte_column, pack, slices, unpack, words_of
 from ledgerlake.session import cut_lineage
 
 # A document is rejected when fewer trusted documents of its language than this share are as odd.
@@ -23,9 +23,11 @@ VARIETY_CHARS = 4096
 # Weight, in word pairs, of the language's usual word order: a few pairs say little about a text.
 PRIOR_PAIRS = 20
 # Text whose word pairs are counted by one task. The number of tasks grows with the text, their memory doesn't.
-SHARD_BYTES = 16 << 20
-# Bits of a word pair's hash; a slice's row takes the other 20.
-PAIR_BITS = 44
+SHARD_BYTES = 32 << 20
+# Log probabilities of spelled pairs are dealt in steps of a quarter.
+SPELLING_STEPS = 4
+# Trusted ids that are sent to all tasks: some 100 MB. More are joined by shuffling the texts.
+BROADCAST_IDS = 1 << 22
 SYMBOL_BITS = 7
 SYMBOLS = 1 << SYMBOL_BITS
 
@@ -61,186 +63,196 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": pa.array(seen, pa.int64()), "n": pa.array(total[seen], pa.int64())})
 
 
-def _count_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 1 << 20):
-        row, gram = _grams(batch)
-        key, n = np.unique(row.astype(np.uint64) << np.uint64(3 * SYMBOL_BITS) | gram, return_counts=True)
-        row = (key >> np.uint64(3 * SYMBOL_BITS)).astype(np.int64)
-        yield pa.record_batch({
-            "id": batch.column("id").take(pa.array(row)),
-            "gram": pa.array((key & np.uint64(SYMBOLS**3 - 1)).astype(np.int64)),
-            "n": pa.array(n, pa.int64()),
-        })
-
-
-def _discounted(counts: DataFrame, context: str) -> DataFrame:
-    """Modified Kneser-Ney terms: ``p``, the discounted share of ``n`` in its context, and the freed mass ``spare``.
+def _discounted(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Modified Kneser-Ney terms for counts by context (row): the discounted shares, and the mass freed in each row.
 
     The three discounts, for counts of one, two and more, come from how many
-    grams were seen one to four times.
+    counts are one to four.
     """
-    often = counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+    discounts = discounts_of(n)
+    taken = discounts[np.minimum(n, 3)]
+    total = n.sum(axis=1, keepdims=True)
+    spare = np.where(total > 0, taken.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
+    return (n - taken) / np.maximum(total, 1), spare
+
+
+def discounts_of(n: np.ndarray) -> np.ndarray:
+    """What Kneser-Ney smoothing takes from counts of 0, 1, 2, and 3 or more."""
+    often = [np.count_nonzero(n == k) for k in (1, 2, 3, 4)]
     ratio = often[0] / (often[0] + 2 * often[1]) if often[0] + often[1] else 0.5
     steps = [k - (k + 1) * ratio * often[k] / often[k - 1] if often[k - 1] else 0.5 for k in (1, 2, 3)]
-    discounts = F.array(*[F.lit(min(k + 1.0, max(0.1, s))) for k, s in enumerate(steps)])
-    taken = F.element_at(discounts, F.least(F.col("n"), F.lit(3)).cast("int"))
-    per_context = Window.partitionBy(context)
-    return (
-        counts.withColumn("_all", F.sum("n").over(per_context))
-        .withColumn("spare", F.sum(taken).over(per_context) / F.col("_all"))
-        .withColumn("p", (F.col("n") - taken) / F.col("_all"))
-        .drop("_all")
-    )
+    # A count is never used up, so that seen runs stay ahead of unseen ones.
+    return np.array([0.0, *(min(k + 0.9, max(0.1, step)) for k, step in enumerate(steps))])
 
 
-def train_model(texts: DataFrame) -> dict[str, DataFrame]:
+def spelling_model(texts: DataFrame) -> np.ndarray:
     """Interpolated modified Kneser-Ney model over runs of three symbols, from all texts of column ``text``.
 
-    ``three`` has the log probability of each seen run, ``two`` that of every
-    pair's second symbol, and ``context`` the log weight that a pair leaves to
-    unseen third symbols. Lower orders count distinct contexts, not occurrences.
-    The alphabet bounds the tables: 2,097,152, 16,384 and 16,384 rows at most.
+    Returns the log probability of each run's last symbol. Lower orders count
+    distinct contexts, not occurrences. The alphabet bounds the model: 2,097,152 runs.
     """
-    two_bits, one_bits = SYMBOLS**2, SYMBOLS
-    three = cut_lineage(texts.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    pairs = three.groupBy((F.col("gram") % two_bits).alias("pair")).agg(F.count(F.lit(1)).alias("n"))
-    ones = pairs.groupBy((F.col("pair") % one_bits).alias("one")).agg(F.count(F.lit(1)).alias("n"))
-    symbols = texts.sparkSession.range(SYMBOLS)
-    one = symbols.join(ones, symbols["id"] == ones["one"], "left").select(
-        F.col("id").alias("one"), ((F.coalesce("n", F.lit(0)) + 0.5) / (pairs.count() + 0.5 * SYMBOLS)).alias("p_one")
-    )
-    pair_terms = _discounted(pairs.withColumn("first", F.floor(F.col("pair") / one_bits)), "first")
-    spare = pair_terms.groupBy("first").agg(F.first("spare").alias("spare"))
-    every = texts.sparkSession.range(SYMBOLS**2).select(
-        F.col("id").alias("pair"), F.floor(F.col("id") / one_bits).alias("first"), (F.col("id") % one_bits).alias("one")
-    )
-    two = (
-        every.join(one, "one").join(spare, "first", "left").join(pair_terms.select("pair", "p"), "pair", "left")
-        .select("pair", (F.coalesce("p", F.lit(0.0)) + F.coalesce("spare", F.lit(1.0)) * F.col("p_one")).alias("p_two"))
-    )
-    two = cut_lineage(two)
-    terms = _discounted(three.withColumn("context", F.floor(F.col("gram") / one_bits)), "context")
-    log_three = (
-        terms.withColumn("pair", F.col("gram") % two_bits).join(two, "pair")
-        .select("gram", F.log(F.col("p") + F.col("spare") * F.col("p_two")).alias("log_three"))
-    )
-    return {
-        "three": cut_lineage(log_three),
-        "two": two.select("pair", F.log("p_two").alias("log_two")),
-        "context": cut_lineage(terms.groupBy("context").agg(F.log(F.first("spare")).alias("log_spare"))),
-    }
+    found = texts.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    three = np.zeros(SYMBOLS**3, np.int64)
+    three[found["gram"].to_numpy()] = found["n"].to_numpy()
+    two = np.count_nonzero(three.reshape(SYMBOLS, SYMBOLS**2), axis=0)
+    one = np.count_nonzero(two.reshape(SYMBOLS, SYMBOLS), axis=0)
+    p_one = (one + 0.5) / (one.sum() + 0.5 * SYMBOLS)
+    share, spare = _discounted(two.reshape(SYMBOLS, SYMBOLS))
+    p_two = share + spare * p_one
+    share, spare = _discounted(three.reshape(SYMBOLS**2, SYMBOLS))
+    return np.log(share.reshape(SYMBOLS, SYMBOLS, SYMBOLS) + spare.reshape(SYMBOLS, SYMBOLS, 1) * p_two).ravel().astype(np.float32)
 
 
-def document_perplexity(docs: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
-    """``(id, chars, log_p, variety)``: UTF-8 bytes, log probability and variety of each id's text.
+def document_perplexity(texts: DataFrame, model: np.ndarray) -> DataFrame:
+    """``(id, lang, trusted, chars, log_p, variety)``: UTF-8 bytes, log probability and variety of each row's text.
 
     ``variety`` is the entropy of the text's own runs, as a share of the highest
     that its length allows: near 1 where hardly a run comes twice, near 0 for one
-    word over and over.
-
-    Each document becomes its distinct runs of three symbols with their counts;
-    these rows meet the model's tables in joins and are summed per document
-    before anything is shuffled. Texts without a character give no row.
+    word over and over. Texts without a character have null for both.
     """
-    grams = docs.select("id", "text").mapInArrow(_count_by_document, "id long, gram long, n long")
-    # The alphabet bounds the size of all three tables.
-    return (
-        grams.join(F.broadcast(model["three"]), "gram", "left")
-        .withColumn("pair", F.col("gram") % SYMBOLS**2)
-        .withColumn("context", F.shiftright("gram", SYMBOL_BITS))
-        .join(F.broadcast(model["two"]), "pair", "left")
-        .join(F.broadcast(model["context"]), "context", "left")
-        .groupBy("id")
-        .agg(
-            F.sum("n").alias("chars"),
-            F.try_divide(
-                F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n"),
-                F.log(F.least(F.sum("n"), F.lit(VARIETY_CHARS))),
-            ).alias("variety"),
-            F.sum(F.col("n") * F.coalesce("log_three", F.coalesce("log_spare", F.lit(0.0)) + F.col("log_two"))).alias("log_p"),
-        )
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            rows = batch.num_rows
+            row, gram = _grams(batch)
+            key, n = np.unique(row.astype(np.uint64) << np.uint64(3 * SYMBOL_BITS) | gram, return_counts=True)
+            own = (key >> np.uint64(3 * SYMBOL_BITS)).astype(np.int64)
+            chars = np.bincount(row, minlength=rows)
+            entropy = np.log(np.maximum(chars, 1)) - np.bincount(own, n * np.log(n), rows) / np.maximum(chars, 1)
+            highest = np.log(np.clip(chars, 2, VARIETY_CHARS))
+            yield pa.record_batch({
+                "id": batch.column("id"), "lang": batch.column("lang"), "trusted": batch.column("trusted"), "chars": pa.array(chars),
+                "log_p": pa.array(np.bincount(row, shared.value[gram], rows).astype(float), mask=chars == 0),
+                "variety": pa.array(entropy / highest, mask=chars < 2),
+            })
+
+    return texts.select("id", "text", "lang", "trusted").mapInArrow(
+        score, "id long, lang string, trusted int, chars long, log_p double, variety double"
     )
 
 
-def _deal_pairs(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that deals each document's word pairs, and the first words of these, to shards by hash."""
+def _deal_pairs(shards: int, model: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that deals the word pairs of each slice of texts to shards by hash, with the pairs' spelling.
+
+    A row has one slice's pairs for one shard, sorted by hash: the steps from hash to
+    hash, the texts' places in the slice, the spelling and the number of times. Only
+    the slice's first row has the texts' ids and numbers of pairs.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
             pair, whole = words.runs(2)
-            row = words.row[whole].astype(np.uint64) << np.uint64(PAIR_BITS)
-            # The lowest bit tells first words from pairs.
-            grams = [pair[whole] & ~np.uint64(1), mix(words.hashes[whole]) | np.uint64(1)]
-            key = np.concatenate([row | gram & np.uint64((1 << PAIR_BITS) - 1) for gram in grams])
-            key, n = np.unique(key, return_counts=True)
-            row, gram = (key >> np.uint64(PAIR_BITS)).astype(np.int64), key & np.uint64((1 << PAIR_BITS) - 1)
-            shard = (mix(gram) % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            row, gram, n, shard = row[order], gram[order], n[order], shard[order]
-            # A text's grams in one shard lie together; so do all texts of a shard.
-            text = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(shard, prepend=-1))
-            used, first = np.unique(shard[text], return_index=True)
-            texts_at = pa.array(np.append(first, len(text)), pa.int32())
-            grams_at = pa.array(np.append(text[first], len(gram)), pa.int32())
+            first = np.flatnonzero(whole)
+            if not len(first):
+                continue
+            # The log probability of all characters from the first word to behind the second.
+            so_far = np.concatenate([[0.0], np.cumsum(model.value[_grams(batch)[1]], dtype=float)])
+            behind = np.minimum(words.start + words.length + 1, len(so_far) - 1)
+            spelled = (so_far[words.start[first]] - so_far[behind[first + 1]]) * SPELLING_STEPS
+            pair, row = pair[first], words.row[first]
+            # The upper half of the hash gives the shard, the lower half tells its pairs apart.
+            key = ((pair >> np.uint64(32)) * np.uint64(shards) & ~np.uint64(0xFFFFFFFF)) | (pair & np.uint64(0xFFFFFFFF))
+            order = np.argsort(key, kind="stable")
+            key, place = key[order].view(np.int64), row[order]
+            starts = np.flatnonzero((np.diff(key, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0))
+            n = np.diff(np.append(starts, len(key)))
+            key, place, spelled = key[starts], place[starts], np.clip(spelled[order][starts], 0, 255)
+            used, at = np.unique(key >> 32, return_index=True)
+            parts = [slice(s, e) for s, e in zip(at, np.append(at[1:], len(key)))]
+            nothing = [None] * (len(used) - 1)
             yield pa.record_batch({
-                "shard": pa.array(used, pa.int32()),
-                "ids": pa.ListArray.from_arrays(texts_at, batch.column("id").take(pa.array(row[text]))),
-                "trusted": pa.ListArray.from_arrays(texts_at, batch.column("trusted").take(pa.array(row[text]))),
-                "sizes": pa.ListArray.from_arrays(texts_at, pa.array(np.diff(np.append(text, len(gram))), pa.int32())),
-                "low": pa.ListArray.from_arrays(grams_at, pa.array(gram.astype(np.uint32).view(np.int32))),
-                "high": pa.ListArray.from_arrays(grams_at, pa.array((gram >> np.uint64(32)).astype(np.int16))),
-                "n": pa.ListArray.from_arrays(grams_at, pa.array(n, pa.int32())),
+                "shard": pa.array(used, pa.int32()), "block": pa.array(np.full(len(used), block)),
+                "ids": pa.array([batch.column("id").to_pylist(), *nothing], pa.list_(pa.int64())),
+                "pairs": pa.array([np.bincount(row, minlength=batch.num_rows), *nothing], pa.list_(pa.int64())),
+                "trusted": pa.array([batch.column("trusted").to_numpy()] * len(used), pa.list_(pa.int8())),
+                "size": pa.array([part.stop - part.start for part in parts], pa.int32()),
+                "steps": pa.array([pack(np.diff(key[part] & 0xFFFFFFFF, prepend=0)) for part in parts]),
+                "places": pa.array([pack(place[part]) for part in parts]),
+                "spelled": pa.array([pack(spelled[part]) for part in parts]),
+                "n": pa.array([pack(n[part]) for part in parts]),
             })
+            block += 1
 
     return deal
 
 
-def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a shard's grams in trusted texts, and sum each text's logarithms of these counts."""
-    parts = [batch for batch in batches if batch.num_rows]
-    if not parts:
-        return
-    shard = pa.Table.from_batches(parts)
-
-    def column(name: str) -> np.ndarray:
-        return pc.list_flatten(shard[name]).to_numpy()
-
-    ids = column("ids")
-    row = np.repeat(np.arange(len(ids)), column("sizes"))
-    gram = column("high").astype(np.int64) << 32 | column("low").view(np.uint32)
-    n = column("n")
-    own = n * column("trusted")[row]
-    is_pair = gram & 1 == 0
-    _, place = np.unique(gram, return_inverse=True)
-    # What a trusted text says itself is no evidence for it.
-    others = np.bincount(place, own)[place] - own
-    value = np.where(is_pair, n, -n) * np.log(others + 0.5)
-    yield pa.record_batch({
-        "id": pa.array(ids), "pairs": pa.array(np.bincount(row, n * is_pair, len(ids)).astype(np.int64)),
-        "log_order": pa.array(np.bincount(row, value, len(ids))),
-    })
-
-
-def word_order(texts: DataFrame) -> DataFrame:
-    """``(id, pairs, log_order)``: word pairs of each id's text, and the log probability of their second words.
-
-    ``texts`` has ``id``, ``text`` and ``trusted`` (0 or 1). The probability of a
-    word after another is the pair's count over the first word's, both with a half
-    added, in all other trusted texts. No pair is left out, however rare: pairs are
-    dealt by hash to as many shards as the text needs, each shard counts its own
-    and sums them per text, and only these sums are shuffled again. Texts under two
-    words give no row.
+PAIRS_TYPE = (
+    "shard int, block long, ids array<long>, pairs array<long>, trusted array<byte>, "
+    "size int, steps binary, places binary, spelled binary, n binary"
+)
+
+
+def _score_pairs(trusted_pairs: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that counts a shard's pairs in trusted texts, and sums over each text what these counts tell."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        shard = pa.Table.from_batches(parts)
+        sizes = shard["size"].to_pylist()
+
+        def numbers(name: str) -> list[np.ndarray]:
+            return [unpack(data.as_py(), size) for data, size in zip(shard[name], sizes)]
+
+        trusted = [flags.values.to_numpy() for flags in shard["trusted"]]
+        texts = np.cumsum([0, *map(len, trusted)])
+        key = np.concatenate([np.cumsum(steps).astype(np.uint32) for steps in numbers("steps")])
+        text = np.concatenate([places + first for places, first in zip(numbers("places"), texts)])
+        n = np.concatenate(numbers("n"))
+        own = n * np.concatenate(trusted)[text]
+        _, key = np.unique(key, return_inverse=True)
+        total = np.bincount(key, own).astype(np.int64)
+        discounts = discounts_of(total)
+        spare = discounts[np.minimum(total, 3)].sum() / total.sum() if total.any() else 1.0
+        # What a trusted text says itself is no evidence for it.
+        others = total[key] - own
+        seen = (others - discounts[np.minimum(others, 3)]) / max(1, trusted_pairs)
+        gain = n * np.log(seen * np.exp(np.concatenate(numbers("spelled")) / SPELLING_STEPS) + spare)
+        gains = pa.array(np.bincount(text, gain, texts[-1]), pa.float32())
+        yield from pa.table({
+            "block": shard["block"], "ids": shard["ids"], "pairs": shard["pairs"],
+            "gains": pa.ListArray.from_arrays(pa.array(texts, pa.int32()), gains),
+        }).to_batches()
+
+    return score
+
+
+def word_order(texts: DataFrame, model: np.ndarray) -> DataFrame:
+    """``(id, pairs, log_order)``: word pairs of each id's text, and how much likelier other trusted texts make them.
+
+    ``texts`` has ``id``, ``text`` and ``trusted`` (0 or 1). A pair's probability
+    interpolates its discounted share (modified Kneser-Ney) of all pairs of other trusted texts
+    with its spelling by ``model``; ``log_order`` sums the logarithm of this probability
+    over that of the spelling alone. Ordinary text gains much from pairs that others
+    say too; shuffled and invented words gain nothing.
+
+    No pair is left out, however rare: pairs are dealt by hash to as many shards as
+    the text needs, each shard counts its own and sums them per text, and only these
+    sums are shuffled again, slice by slice. A shard tells pairs apart by 32 bits of hash, so one in a
+    thousand new pairs looks known, however large the corpus. Texts under two words give no row.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + size // SHARD_BYTES
+    size, trusted_pairs = texts.agg(
+        F.sum(F.octet_length("text")),
+        F.sum(F.when(F.col("trusted") == 1, F.greatest(F.lit(0), F.regexp_count("text", F.lit("[0-9A-Za-z\\x80-\\x{10FFFF}]+")) - 1))),
+    ).first()
+    shards = 1 + (size or 0) // SHARD_BYTES
     dealt = texts.select("id", "text", "trusted").mapInArrow(
-        _deal_pairs(shards),
-        "shard int, ids array<long>, trusted array<int>, sizes array<int>, low array<int>, high array<short>, n array<int>",
+        _deal_pairs(shards, texts.sparkSession.sparkContext.broadcast(model)), PAIRS_TYPE
+    )
+    scored = dealt.repartitionById(shards, "shard").mapInArrow(
+        _score_pairs(trusted_pairs or 0), "block long, ids array<long>, pairs array<long>, gains array<float>"
+    )
+    by_block = scored.groupBy("block").agg(
+        F.max("ids").alias("ids"), F.max("pairs").alias("pairs"), F.collect_list("gains").alias("gains")
     )
+    summed = F.expr("aggregate(gains, transform(pairs, x -> 0D), (x, y) -> zip_with(x, y, (a, b) -> a + b))")
     return (
-        dealt.repartitionById(shards, "shard").mapInArrow(_score_pairs, "id long, pairs long, log_order double")
-        .groupBy("id").agg(F.sum("pairs").alias("pairs"), F.sum("log_order").alias("log_order"))
+        by_block.select(F.inline(F.arrays_zip("ids", "pairs", summed.alias("gains"))).alias("id", "pairs", "gains"))
+        .where("pairs > 0").groupBy("id").agg(F.sum("pairs").alias("pairs"), F.sum("gains").alias("log_order"))
     )
 
 
@@ -254,7 +266,7 @@ def quality_by_perplexity(
     ``most``, which 99.9% of its language's trusted documents stay under, or its
     variety is below ``least``, which 99.9% of them reach: endless repetition is
     easy to predict and still worthless. Nor is it kept if its ``disorder``, the
-    perplexity of its words after the word before (see ``word_order``), is above
+    inverse of what its word pairs gain from trusted texts (see ``word_order``), is above
     ``wildest``, which 99.9% of them stay under: shuffled words are made of ordinary
     characters. Languages without trusted documents use the bounds of all trusted
     documents. Both log perplexities of short texts are drawn towards the
@@ -267,15 +279,16 @@ def quality_by_perplexity(
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where("id is not null")
-    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("id")).distinct()
-    model = train_model(texts.join(trusted, "id", "left_semi"))
+    trusted = cut_lineage(labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("id")).distinct())
+    if trusted.count() <= BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
+    model = spelling_model(texts.join(trusted, "id", "left_semi"))
     marked = texts.join(trusted.withColumn("trusted", F.lit(1)), "id", "left").fillna(0, "trusted")
-    scores = cut_lineage(
-        texts.groupBy("id").agg(F.max("lang").alias("lang"))
-        .join(document_perplexity(texts, model), "id", "left")
-        .join(word_order(marked), "id", "left")
-        .join(trusted.withColumn("trusted", F.lit(True)), "id", "left")
+    spelled = document_perplexity(marked, model).groupBy("id").agg(
+        F.max("lang").alias("lang"), (F.max("trusted") == 1).alias("trusted"), F.sum("chars").alias("chars"),
+        F.sum("log_p").alias("log_p"), F.try_divide(F.sum(F.col("variety") * F.col("chars")), F.sum("chars")).alias("variety"),
     )
+    scores = cut_lineage(spelled.join(word_order(marked, model), "id", "left"))
     known = scores.where("trusted and chars > 0")
     usual = known.groupBy(F.col("lang").alias("_lang")).agg(
         (F.sum("log_p") / F.sum("chars")).alias("usual"), F.try_divide(F.sum("log_order"), F.sum("pairs")).alias("usual_order")

@@ -37,6 +37,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers below 2**32 in little space: bytes of equal weight lie together."""
+    return pa.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, "zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
 @dataclass
 class Words:
     """The words of some rows: word ``i`` belongs to row ``row[i]``; row ``r`` has words ``first[r]:first[r + 1]``.
