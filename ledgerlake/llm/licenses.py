@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.sql_text import ascii_lower, hits
+from ledgerlake.llm.sql_text import ascii_lower, gather, hits
 
 # Phrases that always count, with their labels.
 PHRASES = {
@@ -189,14 +189,15 @@ def license_notices(docs: DataFrame, text_col: str = "text") -> DataFrame:
             'confidence', r.confidence))))"""
     # In order of start, longest first, a notice lies within an earlier one if that reaches as far.
     levels = range(6)
-    reach = ", ".join(f"'p{p}', greatest(a.p{p}, if(x.priority = {p}, -x.back, -1L))" for p in levels)
+    notice = "struct<start: bigint, end: bigint, label: string, priority: int, confidence: double>"
     within = " or ".join(f"(x.priority >= {p} and a.p{p} >= -x.back)" for p in levels)
-    kept = f"""aggregate(array_sort(_found),
-        named_struct({", ".join(f"'p{p}', -1L" for p in levels)}, 'kept', cast(array() as array<struct<
-            start: bigint, end: bigint, label: string, priority: int, confidence: double>>)),
-        (a, x) -> named_struct({reach}, 'kept', if(x.priority > 0 and ({within}), a.kept, array_append(a.kept,
-            named_struct('start', x.start, 'end', -x.back, 'label', x.label, 'priority', x.priority, 'confidence', x.confidence)))),
-        a -> a.kept)"""
+    kept = gather(
+        "array_sort(_found)",
+        {f"p{p}": ("-1L", f"greatest(a.p{p}, if(x.priority = {p}, -x.back, -1L))") for p in levels},
+        f"""if(x.priority > 0 and ({within}), cast(array() as array<{notice}>), array(named_struct(
+            'start', x.start, 'end', -x.back, 'label', x.label, 'priority', x.priority, 'confidence', x.confidence)))""",
+        notice,
+    )
     return (
         docs.withColumn("_text", ascii_lower(text))
         .withColumn("n_words", (F.size(F.split("_text", SEPARATORS)) - 2).cast("long"))

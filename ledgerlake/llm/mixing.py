@@ -87,7 +87,9 @@ def mix_sources(
     A null source is a source of its own. Sources without a weight get none, as do
     texts without words beyond full rounds. Repeated rows are taken alike. Equal
     input gives equal output. One row for each source passes through the driver.
+    Columns of ``docs`` with the names of the added ones are replaced.
     """
+    docs = docs.drop("source_size", "target", "shards")
     source, words = F.col(source_col), F.coalesce(F.col(size_col), F.lit(0))
     shuffled = F.xxhash64(F.lit(seed), F.col(id_col), words)
     totals = docs.groupBy(source.alias("_s")).agg(F.sum(words).alias("words"), F.count(F.lit(1)).alias("docs"))
