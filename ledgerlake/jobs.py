@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import (
-    analysis, companies, concepts, extraction, facts, files, history, panel, quality, records, replies,
-    statements, worklist,
+    analysis, companies, concepts, distribution, extraction, facts, files, history, panel, quality, records, replies,
+    similar_names, statements, worklist,
 )
-from ledgerlake.plans import loads, pipeline, reconcile, report
+from ledgerlake.plans import loads, pipeline, reconcile, repair, report
 from ledgerlake.schemas import STATUS_OK
 from ledgerlake.session import DEFAULT_RUN_TIME, job_dir, run_stamp
 from ledgerlake.sources import read_store, read_table, sinks
 from ledgerlake.streaming import facts as stream_facts
 from ledgerlake.streaming import replies as stream_replies
+from ledgerlake.streaming import sessions as stream_sessions
 
 
 def _store(spark: SparkSession, root: str):
@@ -275,6 +276,17 @@ def backfill_missing_years(spark: SparkSession, root: str) -> DataFrame:
     return added
 
 
+def similar_company_names(spark: SparkSession, root: str) -> DataFrame:
+    return similar_names.similar_company_names(read_table(spark, root, "filing_documents"))
+
+
+def revenue_distribution_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Store one revenue summary per fiscal year, and answer every span of years from them."""
+    documents, tables = _store(spark, root)
+    yearly = distribution.yearly_revenue_summaries(documents, tables["income_statements"])
+    return distribution.revenue_distribution_by_span(_replaced(yearly, spark, "yearly_revenue_summaries"))
+
+
 def companies_overview(spark: SparkSession, root: str) -> DataFrame:
     return companies.companies_overview(*_store(spark, root))
 
@@ -392,6 +404,17 @@ def legacy_records_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TI
     return loads.legacy_records_load(spark, _exports(spark, root), job_dir(spark, "legacy_records_load"), loaded_at, run_time)
 
 
+def best_source_load(spark: SparkSession, root: str, loaded_at=DEFAULT_RUN_TIME, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    return pipeline.best_source_load(
+        spark, _replies(spark, root), _pages(spark, root), read_table(spark, root, "concept_map"), _exports(spark, root),
+        job_dir(spark, "best_source_load"), loaded_at, run_time,
+    )
+
+
+def store_repair(spark: SparkSession, root: str) -> DataFrame:
+    return repair.store_repair(spark, read_store(spark, root), job_dir(spark, "store_repair"))
+
+
 def _report(spark: SparkSession, root: str, by_company: bool, job: str) -> DataFrame:
     d, t = _store(spark, root)
     out = job_dir(spark, job)
@@ -438,6 +461,10 @@ def stream_reply_status(spark: SparkSession, root: str) -> DataFrame:
     return stream_replies.stream_reply_status(spark, root, out)
 
 
+def stream_reply_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return stream_sessions.stream_reply_sessions(spark, root, _stream_dir(spark, "stream_reply_sessions", root))
+
+
 def stream_html_facts(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_dir(spark, "stream_html_facts", root)
     return stream_facts.stream_html_facts(spark, root, out)

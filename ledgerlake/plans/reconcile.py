@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import concepts, facts, replies
+from ledgerlake.operators.files import stem
 from ledgerlake.operators.layout import filter_computed
 from ledgerlake.schemas import METRIC_FIELDS, STATUS_OK
 
@@ -13,14 +14,10 @@ from ledgerlake.schemas import METRIC_FIELDS, STATUS_OK
 TOLERANCE_MILLIONS = 1.0
 
 
-def _stem(col: str = "file_name"):
-    return F.regexp_replace(F.col(col), r"\.[^.]*$", "")
-
-
 def _reply_figures(thread_messages: DataFrame) -> DataFrame:
     """The metrics ``r`` of each filing's accepted reply, by ``stem``; of several the greatest file name counts."""
     recs = filter_computed(replies.file_records(thread_messages), F.col("status") == STATUS_OK).withColumn(
-        "stem", _stem()
+        "stem", stem()
     )
     return recs.groupBy("stem").agg(F.max_by(F.struct(*METRIC_FIELDS), F.col("file_name")).alias("r"))
 
@@ -34,7 +31,7 @@ def html_reply_reconciliation(
     reported when exactly one side is null, or both are set and differ by more
     than ``tolerance`` million.
     """
-    html = facts.statements_from_facts(facts.extract_facts(pages), concept_map, pages).withColumn("stem", _stem())
+    html = facts.statements_from_facts(facts.extract_facts(pages), concept_map, pages).withColumn("stem", stem())
     html_one = html.groupBy("stem").agg(
         F.max_by(F.struct(*METRIC_FIELDS), F.col("path")).alias("h")
     )
@@ -51,6 +48,6 @@ def html_reply_reconciliation(
 
 def concept_field_proposals(pages: DataFrame, concept_map: DataFrame, thread_messages: DataFrame) -> DataFrame:
     """Record fields that fact concepts probably feed, from filings that have both a report page and an accepted reply."""
-    chosen = pages.groupBy(_stem().alias("filing")).agg(F.max("path").alias("path"))
+    chosen = pages.groupBy(stem().alias("filing")).agg(F.max("path").alias("path"))
     records = _reply_figures(thread_messages).select(F.col("stem").alias("filing"), "r.*")
     return concepts.concept_field_proposals(facts.extract_facts(pages), chosen, records, concept_map)
