@@ -14,10 +14,11 @@ from ledgerlake.llm.words import slices, words_of
 
 # An item may differ from the passage by this share of its words: inserted, left out or replaced.
 ERROR_RATE = 0.15
-# Items under this many words are too short to tell a leak from ordinary language.
+# Documents are not dropped for items under this many words, which ordinary language holds as well.
 MIN_WORDS = 5
 # Items searched in one pass over the documents; more items take more passes.
 BLOCK_ITEMS = 20_000
+FOUND = "id long, item_id long, edits long, item_words long"
 _FILTER = np.uint64((1 << 22) - 1)
 
 
@@ -60,7 +61,7 @@ def _searcher(ids: list[int], texts: list[str]) -> Callable[[Iterator[pa.RecordB
         piece_at = defaultdict(list)
         for item in range(len(ids)):
             size = int(items.first[item + 1] - items.first[item])
-            for start, end in pieces_of(size) if size >= MIN_WORDS else ():
+            for start, end in pieces_of(size) if size else ():
                 piece_at[end - start].append((int(items.first[item]) + start, item, start))
         tables = []
         for size, found in sorted(piece_at.items()):
@@ -101,6 +102,7 @@ def _searcher(ids: list[int], texts: list[str]) -> Callable[[Iterator[pa.RecordB
                 "id": doc_ids.take(pa.array([row for row, _ in best], pa.int64())),
                 "item_id": pa.array([ids[item] for _, item in best], pa.int64()),
                 "edits": pa.array(list(best.values()), pa.int64()),
+                "item_words": pa.array([len(patterns[item]) for _, item in best], pa.int64()),
             })
 
     return search
@@ -109,7 +111,7 @@ def _searcher(ids: list[int], texts: list[str]) -> Callable[[Iterator[pa.RecordB
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(<id_col>, item_id, edits)`` for each benchmark item that a document contains.
+    """``(<id_col>, item_id, edits, item_words)`` for each benchmark item that a document contains.
 
     A document contains an item when some stretch of its words is at most 15% of
     the item's words away in word edits (``edits``, the fewest). Case and
@@ -118,18 +120,18 @@ def benchmark_leaks(
     hits of whole pieces are found by hash, and only these are compared.
 
     Documents are read once for every 20,000 items and are not shuffled. Items
-    under five words and null texts are not searched for. Repeated rows of one
+    under seven words may have no edits. Null texts and those without words are not searched for. Repeated rows of one
     document or item give one result row; rows with a null id give none.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
-    found = spark.createDataFrame([], "id long, item_id long, edits long")
+    found = spark.createDataFrame([], FOUND)
     block: list = []
 
     def searched() -> DataFrame:
         task = _searcher([r["item_id"] for r in block], [r["text"] for r in block])
-        return found.unionByName(texts.mapInArrow(task, "id long, item_id long, edits long"))
+        return found.unionByName(texts.mapInArrow(task, FOUND))
 
     for item in items.distinct().toLocalIterator():
         block.append(item)
@@ -137,9 +139,12 @@ def benchmark_leaks(
             found, block = searched(), []
     if block:
         found = searched()
-    return found.groupBy(F.col("id").alias(id_col), "item_id").agg(F.min("edits").alias("edits"))
+    return found.groupBy(F.col("id").alias(id_col), "item_id").agg(
+        F.min("edits").alias("edits"), F.max("item_words").alias("item_words")
+    )
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove the documents that contain a benchmark item. Rows with a null id stay."""
-    return docs.join(benchmark_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct(), id_col, "left_anti")
+    """Remove the documents that contain a benchmark item of five words or more. Rows with a null id stay."""
+    leaks = benchmark_leaks(docs, benchmark, id_col, text_col).where(F.col("item_words") >= MIN_WORDS)
+    return docs.join(leaks.select(id_col).distinct(), id_col, "left_anti")
