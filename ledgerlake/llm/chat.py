@@ -39,7 +39,7 @@ def final_messages(events: DataFrame, conversation: str = "conv_id") -> DataFram
     Events have ``seq`` (their order in the conversation), ``message`` (its number),
     ``kind``, ``role`` and ``text``. A ``start`` begins a message, a ``delta`` adds to it,
     an ``edit`` replaces its text, and ``regenerate`` begins it anew and drops the
-    messages after it that were there by then. Events may arrive in any order; one
+    messages after it that were there by then; only a new ``start`` brings one of them back. Events may arrive in any order; one
     that arrives twice counts once. A null text adds nothing, a null role keeps the
     message's earlier one, and other kinds are ignored.
 
@@ -51,12 +51,12 @@ def final_messages(events: DataFrame, conversation: str = "conv_id") -> DataFram
         F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
         F.max(F.when(F.col("kind") != "delta", F.col("seq"))).alias("since"),
         F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).alias("_anew"),
-        F.min("seq").alias("_first"), F.max("seq").alias("_last"),
+        F.coalesce(F.max(F.when(F.col("kind").isin("start", "regenerate"), F.col("seq"))), F.min("seq")).alias("_begun"),
     )
     earlier = Window.partitionBy(conversation).orderBy("message").rowsBetween(Window.unboundedPreceding, -1)
     return (
         log.withColumn("_dropped", F.max("_anew").over(earlier))
-        .where("_dropped is null or _last > _dropped")
+        .where("_dropped is null or _begun > _dropped")
         .select(conversation, "message", "role", F.expr(
             "array_join(transform(filter(log, e -> since is null or e.seq >= since), e -> e.text), '')").alias("text"))
     )

@@ -21,10 +21,6 @@ BAD_HOST_WORDS = ["adult", "casino", "porn", "spam", "xxx"]
 BAD_WORDS = [*BAD_HOST_WORDS, "bets", "betting", "gambling", "jackpot", "pills", "poker", "viagra"]
 BAD_MENTIONS = 3
 
-# Levels of the path tree; what lies deeper belongs to the last level's branch.
-LEVELS = 3
-# A name with no more pages than this at its place, such as a title or a user, is taken for a variable part.
-RARE_PAGES = 2
 # Branches whose share of bad pages differs from that of their siblings by fewer standard errors are merged.
 SAME_ERRORS = 2.0
 # Pages that a template's own labels are weighed against, and from which smoothed share on it is rejected.
@@ -59,10 +55,23 @@ def rule_of(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def _levels() -> Column:
-    """Path names of the tree's levels, with numbers and long codes as wildcards; missing levels are empty."""
-    names = F.split(F.regexp_replace(F.expr("substring(path, 2)"), r"[0-9a-fA-F-]{16,}|[0-9]+", "*"), "/")
-    return F.transform(F.sequence(F.lit(1), F.lit(LEVELS)), lambda i: F.coalesce(F.try_element_at(names, i), F.lit("")))
+def _names() -> Column:
+    """The names of a path, with numbers and long codes as wildcards."""
+    return F.split(F.regexp_replace(F.expr("substring(path, 2)"), r"[0-9a-fA-F-]{16,}|[0-9]+", "*"), "/")
+
+
+def _split_level(tree: DataFrame) -> DataFrame:
+    """Extend the templates of ``tree`` by column ``name``, siblings with like labels as one wildcard."""
+    branch = tree.groupBy("host", "template", "name").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
+    place = branch.groupBy("host", "template").agg(F.sum("known").alias("_known"), F.sum("bad").alias("_bad"))
+    share, others = F.try_divide("_bad", "_known"), F.col("_known") - F.col("known")
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) * (F.try_divide(F.lit(1), "known") + F.try_divide(F.lit(1), others)))
+    # Null, and so not alike, where all siblings have no label.
+    alike = F.abs(F.try_divide("bad", "known") - F.try_divide(F.col("_bad") - F.col("bad"), others)) < SAME_ERRORS * error
+    named = branch.join(place, ["host", "template"]).select(
+        "host", "template", "name", F.when((F.col("known") == 0) | alike, "*").otherwise(F.col("name")).alias("_as")
+    )
+    return tree.join(named, ["host", "template", "name"]).withColumn("template", F.concat("template", F.lit("/"), "_as")).drop("_as")
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
@@ -70,34 +79,29 @@ def path_templates(urls: DataFrame) -> DataFrame:
 
     ``urls`` has ``host``, ``shape`` (see ``judge_urls``) and ``bad``: 1, 0, or null where no label is known.
     Level by level from the top, labelled branches that are as good or bad as their
-    labelled siblings become one wildcard, together with unlabelled names that
-    hardly repeat. A labelled branch that differs stays on its own, however many
-    siblings it has. What is left is the host's template tree. Shares are smoothed
+    labelled siblings become one wildcard, together with all unlabelled names. A
+    labelled branch that differs stays on its own, however many siblings it has. A
+    template is split further while only some of its pages are known to be bad and
+    its paths go on. What is left is the host's template tree. Shares are smoothed
     with that of all labelled pages.
     """
     tree = urls.groupBy("host", "shape").agg(
         F.count(F.lit(1)).alias("pages"), F.count("bad").alias("known"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
-    tree = cut_lineage(tree.withColumn("template", F.lit("")))
-    for level in range(LEVELS):
-        branch = tree.groupBy("host", "template", F.col("shape")[level].alias("name")).agg(
-            F.sum("pages").alias("pages"), F.sum("known").alias("known"), F.sum("bad").alias("bad")
-        )
-        place = branch.groupBy("host", "template").agg(F.sum("known").alias("_known"), F.sum("bad").alias("_bad"))
-        share, others = F.try_divide("_bad", "_known"), F.col("_known") - F.col("known")
-        error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) * (F.try_divide(F.lit(1), "known") + F.try_divide(F.lit(1), others)))
-        # Null, and so not alike, where the branch or all its siblings have no label.
-        alike = F.abs(F.try_divide("bad", "known") - F.try_divide(F.col("_bad") - F.col("bad"), others)) < SAME_ERRORS * error
-        variable = (F.col("known") == 0) & (F.col("pages") <= RARE_PAGES)
-        named = branch.join(place, ["host", "template"]).select(
-            "host", "template", "name",
-            F.when(variable | alike, "*").otherwise(F.col("name")).alias("_as"),
-        )
-        tree = (
-            tree.withColumn("name", F.col("shape")[level]).join(named, ["host", "template", "name"])
-            .withColumn("template", F.concat("template", F.lit("/"), "_as")).drop("name", "_as")
+    tree, level = cut_lineage(tree.withColumn("template", F.lit(""))), 0
+    done = tree.limit(0)
+    while True:
+        mixed = tree.groupBy("host", "template").agg(
+            ((F.sum("bad") > 0) & (F.sum("bad") < F.sum("pages")) & (F.max(F.size("shape")) > level)).alias("_mixed")
         )
-    tree = cut_lineage(tree)
+        marked = cut_lineage(tree.join(mixed, ["host", "template"]))
+        done = done.unionByName(marked.where("not _mixed").drop("_mixed"))
+        tree = marked.where("_mixed").drop("_mixed")
+        if tree.isEmpty():
+            break
+        name = F.coalesce(F.get("shape", F.lit(level)), F.lit(""))
+        tree, level = _split_level(tree.withColumn("name", name)).drop("name"), level + 1
+    tree = cut_lineage(done)
     overall = tree.agg(F.coalesce(F.try_divide(F.sum("bad"), F.sum("known")), F.lit(0.0)).alias("_usual"))
     shares = tree.groupBy("host", "template").agg(F.sum("known").alias("_k"), F.sum("bad").alias("_b")).join(F.broadcast(overall))
     prior = F.least(F.col("_usual"), F.lit(REJECTED_SHARE - 0.1))
@@ -127,7 +131,7 @@ def judge_urls(
         bad_name = bad_name | F.col("host").contains(word)
     label = F.col(label_col) if label_col else F.lit(None)
     urls = with_parts(pages.select(F.col(id_col), F.col(url_col).alias("url"), label.cast("int").alias("_label"))).select(
-        id_col, "host", "path", name.alias("rule"), verdict.alias("_said"), _levels().alias("shape"), "_label"
+        id_col, "host", "path", name.alias("rule"), verdict.alias("_said"), _names().alias("shape"), "_label"
     )
     urls = cut_lineage(urls)
     bad = F.when(bad_name, 1).otherwise(F.coalesce("_label", (F.col("_said") == "block").cast("int")))

@@ -70,6 +70,7 @@ def test_events_fold_into_final_messages(spark):
         (1, 7, 2, "regenerate", None, "Good"), (1, 8, 2, "delta", None, " day"), (1, 8, 2, "delta", None, " day"),
         (1, 9, 3, "start", "user", "kept"), (1, 10, 4, "start", "user", None), (1, 11, 1, "edit", None, "Hello there"),
         (2, 1, 1, "start", "user", "a"), (2, 2, 2, "start", "user", "gone"), (2, 3, 1, "regenerate", None, "b"),
+        (2, 4, 2, "delta", None, " too late"), (2, 5, 2, "edit", None, "too late"),
     ]
     log = spark.createDataFrame(events, "conv_id long, seq long, message long, kind string, role string, text string")
     got = [(r.conv_id, r.message, r.role, r.text) for r in chat.final_messages(log).orderBy("conv_id", "message").collect()]
@@ -120,6 +121,15 @@ def test_blocked_section_leaves_many_siblings_alone(spark):
         assert {verdicts[i] for i in range(30, len(urls))} == {"allow"}
 
 
+def test_bad_section_below_many_levels(spark):
+    # Made-up labels: one section at the fifth level is bad, its siblings are good or unlabelled.
+    names = {"play": 1, "news": 0, "help": 0, "open": None}
+    rows = [(f"http://fine.example.org/a/b/c/d/{name}/x/{'qrstuvwxyz'[i]}", bad) for name, bad in names.items() for i in range(10)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, bad int")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, label_col="bad").collect()}
+    assert [verdicts[i] for i in range(40)] == ["block"] * 10 + ["allow"] * 30
+
+
 def test_page_labels_find_the_bad_section_of_a_good_host(spark):
     # Made-up pages; the last one of each section has no HTML.
     bad, good = "<p>Poker, casino and JACKPOT</p>", "<p>The alphabets of a casino</p>"
