@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import tempfile
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -74,6 +75,23 @@ def test_similar_names_of_every_length(spark):
     assert_same_rows(values(got.collect()), wanted, 0)
 
 
+def test_long_similar_names_and_what_they_store(spark):
+    # Made-up names: the second, third and fourth of each length have just as many edits as allowed, the fifth has one more.
+    rng, names = random.Random(4), []
+    for size in (60, 64, 67, 130, 210):
+        text, most = "".join(rng.choices("abcdefghij klmnopé", k=size)).strip() + "z", size // 5
+        places = set(rng.sample(range(size - 1), most))
+        names += [text, "q" * most + text[most:], "".join("q" if i in places else c for i, c in enumerate(text))]
+        names += [text[: size // 2] + text[size // 2 + most - 1 :], "q" * (most + 1) + text[most + 1 :]]
+    got = similar_names.similar_company_names(spark.createDataFrame([(n,) for n in names], "company_name string"))
+    wanted = similar_pairs(names)
+    assert len(wanted) >= 15
+    assert_same_rows(values(got.collect()), wanted, 0)
+    # Names are shuffled once; pairs, of which there are many more, never are.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("+- == Initial Plan ==")[-1].count("Exchange") == 1
+
+
 def check_spans(got, by_year):
     spans = {(a, b) for a in by_year for b in by_year if a <= b}
     assert {(r.from_year, r.to_year) for r in got} == spans and len(got) == len(spans)
