@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.sql_text import blocks, gather, hits, sql_string
 from ledgerlake.session import cut_lineage
 
-# The trees learn from at most this many candidates, taken by hash from all of them.
-TRAINING_ROWS = 20_000
+# The trees learn from all candidates, counted by their features. Lengths and counts from this on are alike to them,
+# so the number of different candidates is bounded.
+MOST = 31.0
 # On candidates that the trees did not see, so many of the selected ones must be proven personal data.
 PRECISION = 0.98
 TREES, DEPTH = 12, 3
@@ -113,25 +114,33 @@ def train_judge(found: DataFrame) -> str | None:
     """SQL condition on a look-alike ``x``: boosted trees above a calibrated threshold; None if there is nothing to learn.
 
     Look-alikes that hold a proven format are the examples to find, all others
-    the counterexamples. Three quarters of the sample train the trees; the rest
+    the counterexamples. Three quarters of all look-alikes train the trees; the rest
     sets the lowest threshold with the wanted precision.
     """
     known = found.select(F.explode("_open").alias("x")).select(
-        F.col("x.features").alias("features"), F.col("x.proven").cast("double").alias("label"),
-        F.xxhash64("x.features", "x.start", "x.end").alias("order"),
+        F.transform("x.features", lambda value: F.least(value, F.lit(MOST))).alias("features"),
+        F.col("x.proven").cast("double").alias("label"),
+        (F.pmod(F.xxhash64("x.features", "x.start", "x.end"), F.lit(4)) > 0).alias("trains"),
     )
-    sample = cut_lineage(known.orderBy("order", "label").limit(TRAINING_ROWS).withColumn("vector", array_to_vector("features")))
-    train, rest = sample.where(F.pmod("order", F.lit(4)) > 0), sample.where(F.pmod("order", F.lit(4)) == 0)
+    counted = cut_lineage(
+        known.groupBy("trains", "label", "features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .orderBy("features", "label", "trains").withColumn("vector", array_to_vector("features"))
+    )
+    train, rest = counted.where("trains"), counted.where("not trains")
     if train.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=0).fit(train)
+    model = GBTClassifier(
+        featuresCol="vector", labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=0
+    ).fit(train)
     trees = [
         f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(model.trees, model.treeWeights)
     ]
     score = f"({' + '.join(trees)})"
-    scored = rest.select(F.struct("features").alias("x"), "label").select(F.expr(score).alias("score"), "label")
-    by_score = scored.groupBy(F.round("score", 3).alias("score")).agg(F.sum("label").alias("right"), F.count("label").alias("all"))
+    scored = rest.select(F.struct("features").alias("x"), "label", "weight").select(F.expr(score).alias("score"), "label", "weight")
+    by_score = scored.groupBy(F.round("score", 3).alias("score")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
+    )
     right = total = 0
     threshold = None
     for row in by_score.orderBy(F.desc("score")).collect():
