@@ -18,14 +18,14 @@ STATES = 8
 ITERATIONS = 6
 # Added to every count of the word distribution.
 SMOOTHING = 0.1
-# A word has its own rate in each state if it comes once in so many bytes of text; others share one symbol.
-# A word and its space take two bytes, so a million words have one at most, and the model fits into 64 MB.
-PROFILE_BYTES = 1 << 21
+# Words are dealt to 2 ** CLASS_BITS classes by hash. A class has its own rate in each state, which its words
+# divide by their counts. So the model has the same size for any number of words: 4 MB.
+CLASS_BITS = 16
 # Training reads texts in stretches of so many words, so many at a time; this bounds its memory.
 STRETCH, STRETCHES = 512, 1024
 # Distinct words of all slices that one task counts.
 SHARD_WORDS = 1 << 21
-END, RARE = 0, 1
+END, UNKNOWN = 0, 1
 
 
 def _list(values: np.ndarray | pa.Array) -> pa.ListArray:
@@ -72,12 +72,12 @@ def _deal(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return deal
 
 
-def _count(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that counts a shard's words and tells each slice the counts of its own.
+def _count(class_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that counts a shard's words and tells each slice the classes and counts of its own.
 
-    A count of ``least`` or more is told as ``least`` plus the word's place among the
-    shard's common words. One more row without ``block`` has the counts of these,
-    after the number of rarer words and the sum of their counts.
+    A word's class is the first ``class_bits`` of its hash. One more row without ``block``
+    has the shard's classes, each with the count of its words, and how many different
+    ones training texts hold.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,34 +86,34 @@ def _count(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             return
         shard = pa.Table.from_batches(parts).combine_chunks()
         keys, n = (shard[name].combine_chunks() for name in ("keys", "n"))
-        _, word = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        distinct, word = np.unique(keys.flatten().to_numpy(), return_inverse=True)
         total = np.bincount(word, n.flatten().to_numpy()).astype(np.int64)
-        common = total >= least
-        told = np.where(common, least + np.cumsum(common) - 1, total)[word]
+        kinds = (distinct.view(np.uint64) >> np.uint64(64 - class_bits)).astype(np.int32)
         number = shard["shard"][0].as_py()
-        at = keys.offsets.to_numpy() - keys.offsets[0].as_py()
+        at = pa.array(keys.offsets.to_numpy() - keys.offsets[0].as_py(), pa.int32())
         yield pa.record_batch({
             "shard": pa.array(np.full(len(keys), number, np.int32)), "block": shard["block"].combine_chunks(),
-            "counts": pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(told)),
+            "classes": pa.ListArray.from_arrays(at, pa.array(kinds[word])),
+            "counts": pa.ListArray.from_arrays(at, pa.array(total[word])), "words": pa.nulls(len(keys), pa.list_(pa.int64())),
         })
-        rare = total[~common]
+        used, kind = np.unique(kinds, return_inverse=True)
         yield pa.record_batch({
-            "shard": pa.array([number], pa.int32()), "block": pa.array([None], pa.int64()),
-            "counts": _list(np.concatenate([[np.count_nonzero(rare), rare.sum()], total[common]])),
+            "shard": pa.array([number], pa.int32()), "block": pa.array([None], pa.int64()), "classes": _list(used),
+            "counts": _list(np.bincount(kind, total).astype(np.int64)), "words": _list(np.bincount(kind, total > 0).astype(np.int64)),
         })
 
     return count
 
 
+COUNTS_TYPE = "shard int, block long, classes array<int>, counts array<long>, words array<long>"
+
+
 @dataclass
 class Vocabulary:
-    """What the training texts say: ``counts`` of the end, of all rare words and of each common one, and the rare words' number."""
+    """What the training texts say: ``counts`` of the end, of unknown words and of each class, and the different ``kinds`` of each."""
 
     counts: np.ndarray
-    rare_words: int
-    least: int
-    # The first common word's symbol for each shard that has any.
-    first: dict[int, int]
+    kinds: np.ndarray
 
     @property
     def tokens(self) -> int:
@@ -122,19 +122,16 @@ class Vocabulary:
     @property
     def words(self) -> int:
         """Distinct tokens."""
-        return self.rare_words + int((self.counts[END] > 0) + np.count_nonzero(self.counts[RARE + 1 :]))
+        return int(self.kinds[UNKNOWN + 1 :].sum()) + int(self.counts[END] > 0)
 
     def added(self) -> np.ndarray:
-        """What smoothing adds to each symbol's count. The rare one also stands for one unknown word."""
-        added = np.full(len(self.counts), SMOOTHING)
-        added[RARE] *= self.rare_words + 1
-        return added
+        """What smoothing adds to each symbol's count. The end and one unknown word always count."""
+        return SMOOTHING * self.kinds
 
 
 def _as_symbols(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task function that turns texts into symbols, each with an end, and sums what doesn't depend on states."""
-    counts, least = vocabulary.counts, vocabulary.least
-    within_rare = np.log10(counts[RARE] + SMOOTHING * (vocabulary.rare_words + 1))
+    counts, usual = vocabulary.counts, vocabulary.counts + vocabulary.added()
     of_all = np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.words + 1))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +144,8 @@ def _as_symbols(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]],
                 words = unpack(words.as_py(), sizes.sum())
                 symbol, count = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for part in told if told.is_valid else []:
-                    values = part["counts"].values.to_numpy()
-                    common = values >= least
-                    symbol.append(np.where(common, vocabulary.first.get(part["shard"].as_py(), 0) + values - least, RARE))
-                    count.append(np.where(common, counts[np.where(common, symbol[-1], RARE)], values))
+                    count.append(part["counts"].values.to_numpy())
+                    symbol.append(np.where(count[-1] > 0, part["classes"].values.to_numpy() + UNKNOWN + 1, UNKNOWN))
                 symbol, count = np.concatenate(symbol)[words], np.concatenate(count)[words]
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 rate = np.log10(count + SMOOTHING)
@@ -159,7 +154,7 @@ def _as_symbols(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]],
                     "ids": _list(ids.values), "trains": _list(trains.values), "sizes": _list(sizes + 1),
                     "symbols": pa.array([pack(np.insert(symbol, np.cumsum(sizes), END))]),
                     "known": _list(np.bincount(text, count > 0, len(sizes)) + float(counts[END] > 0)), "base": _list(base),
-                    "rare": _list(np.bincount(text, (symbol == RARE) * (rate - within_rare), len(sizes)).astype(float)),
+                    "within": _list(np.bincount(text, rate - np.log10(usual[symbol]), len(sizes)).astype(float)),
                 })
 
     return convert
@@ -167,7 +162,7 @@ def _as_symbols(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]],
 
 SYMBOLS_TYPE = (
     "ids array<long>, trains array<boolean>, sizes array<int>, symbols binary, "
-    "known array<double>, base array<double>, rare array<double>"
+    "known array<double>, base array<double>, within array<double>"
 )
 
 
@@ -184,7 +179,7 @@ class Model:
 def first_model(vocabulary: Vocabulary, states: int) -> Model:
     """States that stay for long and prefer symbols at random, which is enough to tell kinds of text apart."""
     taste = np.random.default_rng(1).normal(0, 0.5, (len(vocabulary.counts), states))
-    taste[[END, RARE]] = 0
+    taste[[END, UNKNOWN]] = 0
     emits = (vocabulary.counts + vocabulary.added())[:, None] * np.exp(taste)
     even = np.full(states, 1 / states)
     return Model(even, even, 0.95 * np.eye(states) + 0.05 / states, emits / emits.sum(axis=0))
@@ -304,9 +299,9 @@ def score_texts(
     smoothed shares of single tokens. ``n_known`` counts tokens that training texts
     hold, ``train_tokens`` is the number of all training tokens.
 
-    Every training word is counted. Common words have their own rate in each state.
-    The others share one, which their counts divide among them and one unknown
-    word. Words are told apart by 64 bits of hash.
+    Every training word is counted. Words are dealt to classes by hash; a class has its
+    own rate in each state, which the counts of its words divide among them. This is the
+    same for any amount of text. Words are told apart by 64 bits of hash.
 
     Null and empty texts are an end alone. Repeated rows and ids are scored each, and
     train each. A null ``held_out`` counts as false. Without training texts, every word is
@@ -320,25 +315,17 @@ def score_texts(
     entries, ends = (
         x or 0 for x in blocks.agg(F.sum(F.size("keys")), F.sum(F.size(F.filter("trains", lambda trains: trains)))).first()
     )
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    least = 1 + size // PROFILE_BYTES
     shards = 1 + entries // SHARD_WORDS
     dealt = blocks.select("block", "keys", "n").mapInArrow(_deal(shards), "shard int, block long, keys array<long>, n array<long>")
-    counted = stored(
-        dealt.repartitionById(shards, "shard").mapInArrow(_count(least), "shard int, block long, counts array<long>"), "word_counts"
-    )
-    own = counted.where("block is null")
-    rare_words, rare = (x or 0 for x in own.agg(F.sum(F.col("counts")[0]), F.sum(F.col("counts")[1])).first())
-    # A million common words at most, see PROFILE_BYTES.
-    common = own.where(F.size("counts") > 2).orderBy("shard").toArrow()
-    counts = [row[2:] for row in common["counts"].to_pylist()]
-    first = 2 + np.cumsum([0, *map(len, counts)])
-    vocabulary = Vocabulary(
-        np.array([ends, rare, *(n for part in counts for n in part)], np.int64), rare_words, least,
-        dict(zip(common["shard"].to_pylist(), first.tolist())),
-    )
+    counted = stored(dealt.repartitionById(shards, "shard").mapInArrow(_count(CLASS_BITS), COUNTS_TYPE), "word_counts")
+    own = counted.where("block is null").select(F.inline(F.arrays_zip("classes", "counts", "words")))
+    classes = own.groupBy("classes").agg(F.sum("counts").alias("n"), F.sum("words").alias("kinds")).toArrow()
+    vocabulary = Vocabulary(*np.zeros((2, UNKNOWN + 1 + (1 << CLASS_BITS)), np.int64))
+    at = classes["classes"].to_numpy() + UNKNOWN + 1
+    vocabulary.counts[END], vocabulary.counts[at] = ends, classes["n"].to_numpy()
+    vocabulary.kinds[[END, UNKNOWN]], vocabulary.kinds[at] = 1, classes["kinds"].to_numpy()
     told = counted.where("block is not null").groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("shard", "counts"))).alias("told")
+        F.array_sort(F.collect_list(F.struct("shard", "classes", "counts"))).alias("told")
     )
     symbols = stored(
         blocks.select("block", "ids", "trains", "sizes", "words").join(told, "block", "left")
@@ -351,7 +338,7 @@ def score_texts(
         for batch in batches:
             for row in range(batch.num_rows):
                 ids, trains, sizes, known, base, within = (
-                    batch.column(name)[row].values for name in ("ids", "trains", "sizes", "known", "base", "rare")
+                    batch.column(name)[row].values for name in ("ids", "trains", "sizes", "known", "base", "within")
                 )
                 sizes = sizes.to_numpy()
                 likely = log_likelihood(unpack(batch.column("symbols")[row].as_py(), sizes.sum()), sizes, model.value)

@@ -59,10 +59,10 @@ def two_kinds(rng, n):
     return [" ".join(rng.choice(rng.choice(kinds) if i < 3 else kinds[i % 2]) for _ in range(rng.randrange(80))) for i in range(n)]
 
 
-@pytest.mark.parametrize("profile_bytes", [markov_states.PROFILE_BYTES, 500])
-def test_scores(spark, monkeypatch, profile_bytes):
-    """With 500, only some words have a rate of their own. A single state gives the base score."""
-    monkeypatch.setattr(markov_states, "PROFILE_BYTES", profile_bytes)
+@pytest.mark.parametrize("class_bits", [markov_states.CLASS_BITS, 6])
+def test_scores(spark, monkeypatch, class_bits):
+    """With 6, most words share their rate with others. A single state gives the base score."""
+    monkeypatch.setattr(markov_states, "CLASS_BITS", class_bits)
     monkeypatch.setattr(markov_states, "SHARD_WORDS", 50)
     monkeypatch.setattr(markov_states, "STRETCH", 7)
     texts = [None, "", " \t", "ONE one éé É", "\x00 unseen", *two_kinds(random.Random(5), 150)]
@@ -93,3 +93,14 @@ def test_nothing_to_learn_from(spark):
     for row in score_texts(docs, F.col("held")).collect():
         assert (row.n_known, row.train_tokens, row.held_out) == (0, 0, True)
         assert row.base_score == pytest.approx(0) and row.score <= 0
+
+
+def test_more_text_of_the_same_kind_changes_no_rule(spark, monkeypatch):
+    """Each word keeps its class, and so its own rates, when a long text without words is added."""
+    seen = []
+    monkeypatch.setattr(markov_states, "train", lambda texts, words, *_: seen.append(words) or markov_states.first_model(words, 2))
+    texts = two_kinds(random.Random(5), 20)
+    for more in ("", " " * 5_000_000):
+        score_texts(spark.createDataFrame([(i, t, False, "", 0) for i, t in enumerate([*texts, more])], SCHEMA), F.col("held"))
+    assert np.array_equal(seen[0].counts, seen[1].counts) and np.array_equal(seen[0].kinds, seen[1].kinds)
+    assert np.count_nonzero(seen[0].counts) > 100
