@@ -15,8 +15,10 @@ from ledgerlake.session import cut_lineage
 # The trees learn from all candidates, counted by their features. Lengths and counts from this on are alike to them,
 # so the number of different candidates is bounded.
 MOST = 31.0
-# On candidates that the trees did not see, so many of the selected ones must be proven personal data.
+# Of all candidates that the trees select, so many must be proven personal data.
 PRECISION = 0.98
+# Spark ML takes split points from a sample once there are more rows than the square of this number.
+MAX_BINS = 1 << 12
 TREES, DEPTH = 12, 3
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -114,30 +116,28 @@ def train_judge(found: DataFrame) -> str | None:
     """SQL condition on a look-alike ``x``: boosted trees above a calibrated threshold; None if there is nothing to learn.
 
     Look-alikes that hold a proven format are the examples to find, all others
-    the counterexamples. Three quarters of all look-alikes train the trees; the rest
-    sets the lowest threshold with the wanted precision.
+    the counterexamples. All of them train the trees, and all of them set the lowest
+    threshold with the wanted precision: the trees judge these very look-alikes and no others.
     """
     known = found.select(F.explode("_open").alias("x")).select(
         F.transform("x.features", lambda value: F.least(value, F.lit(MOST))).alias("features"),
         F.col("x.proven").cast("double").alias("label"),
-        (F.pmod(F.xxhash64("x.features", "x.start", "x.end"), F.lit(4)) > 0).alias("trains"),
     )
     counted = cut_lineage(
-        known.groupBy("trains", "label", "features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .orderBy("features", "label", "trains").withColumn("vector", array_to_vector("features"))
+        known.groupBy("label", "features").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .orderBy("features", "label").withColumn("vector", array_to_vector("features"))
     )
-    train, rest = counted.where("trains"), counted.where("not trains")
-    if train.select("label").distinct().count() < 2:
+    if counted.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(
-        featuresCol="vector", labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=0
-    ).fit(train)
+        featuresCol="vector", labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, maxBins=MAX_BINS, seed=0
+    ).fit(counted)
     trees = [
         f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(model.trees, model.treeWeights)
     ]
     score = f"({' + '.join(trees)})"
-    scored = rest.select(F.struct("features").alias("x"), "label", "weight").select(F.expr(score).alias("score"), "label", "weight")
+    scored = counted.select(F.struct("features").alias("x"), "label", "weight").select(F.expr(score).alias("score"), "label", "weight")
     by_score = scored.groupBy(F.round("score", 3).alias("score")).agg(
         F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")
     )
