@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import jobs
+from ledgerlake.plans import report
 from ledgerlake.plans.report import ordered_report
 
 
@@ -62,3 +63,22 @@ def test_report_order_splits_one_large_company(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert len(sizes) > 1 and max(sizes) < 10_000
     assert refs == sorted(refs)
+
+
+def test_small_files_are_not_sent_to_every_task(spark, sf001):
+    """Well compressed statement tables may be far larger than their files, so their joins sort both sides."""
+    for name in ("join_income", "join_balance", "join_income_cash_flow"):
+        text = plan(getattr(jobs, name)(spark, sf001))
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
+def test_longer_reports_are_sorted_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(report, "RANGE_STATEMENTS", 1_000)
+    rows = spark.range(20_000).selectExpr(
+        "'net_margin' section", "string(id) row_ref", "'Unknown' company_name", "'2023' fiscal_year", "'m' metric", "1.0D value"
+    )
+    tables = {name: spark.range(7_000) for name in ("income_statements", "balance_sheets", "cash_flows")}
+    found = report.ordered_report(rows, tables)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 22 and max(sizes) < 2_000
+    assert [r.row_ref for r in found.collect()] == sorted(map(str, range(20_000)))
