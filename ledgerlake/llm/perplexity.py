@@ -24,6 +24,8 @@ VARIETY_CHARS = 4096
 PRIOR_PAIRS = 20
 # Text whose word pairs are counted by one task. The number of tasks grows with the text, their memory doesn't.
 SHARD_BYTES = 32 << 20
+# Word pairs of a shard that are unpacked at once.
+PAIRS_AT_ONCE = 1 << 18
 # Log probabilities of spelled pairs are dealt in steps of a quarter.
 SPELLING_STEPS = 4
 # Trusted ids that are sent to all tasks: some 100 MB. More are joined by shuffling the texts.
@@ -193,29 +195,48 @@ def _score_pairs(trusted_pairs: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         if not parts:
             return
         shard = pa.Table.from_batches(parts)
-        sizes = shard["size"].to_pylist()
-
-        def numbers(name: str) -> list[np.ndarray]:
-            return [unpack(data.as_py(), size) for data, size in zip(shard[name], sizes)]
-
         trusted = [flags.values.to_numpy() for flags in shard["trusted"]]
         texts = np.cumsum([0, *map(len, trusted)])
-        key = np.concatenate([np.cumsum(steps).astype(np.uint32) for steps in numbers("steps")])
-        text = np.concatenate([places + first for places, first in zip(numbers("places"), texts)])
-        n = np.concatenate(numbers("n"))
-        own = n * np.concatenate(trusted)[text]
-        _, key = np.unique(key, return_inverse=True)
-        total = np.bincount(key, own).astype(np.int64)
+        ends = np.cumsum([0, *shard["size"].to_pylist()])
+        # Rows are unpacked some at a time, as a shard's numbers take many times their packed space.
+        cuts = np.unique(np.searchsorted(ends, [*range(0, int(ends[-1]), PAIRS_AT_ONCE), ends[-1]]))
+        steps = [(slice(a, b), slice(ends[a], ends[b])) for a, b in zip(cuts[:-1], cuts[1:])]
+
+        def numbers(name: str, rows: slice) -> list[np.ndarray]:
+            return [unpack(data.as_py(), size) for data, size in zip(shard[name][rows], np.diff(ends)[rows].tolist())]
+
+        def counts(rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Each pair's text, its number of times, and this number again if the text is trusted."""
+            text = np.concatenate([places + first for places, first in zip(numbers("places", rows), texts[rows])])
+            n = np.concatenate(numbers("n", rows))
+            return text, n, n * np.concatenate(trusted[rows])[text - texts[rows.start]]
+
+        key = np.empty(ends[-1], np.uint32)
+        for rows, pairs in steps:
+            key[pairs] = np.concatenate([np.cumsum(x) for x in numbers("steps", rows)])
+        different = np.sort(key)
+        different = different[np.concatenate([[True], different[1:] != different[:-1]])]
+        total = np.zeros(len(different), np.int64)
+        for rows, pairs in steps:
+            # From here on, a pair's place among the different ones stands for it.
+            key[pairs] = np.searchsorted(different, key[pairs])
+            np.add.at(total, key[pairs].astype(np.int64), counts(rows)[2])
+        del different
         discounts = discounts_of(total)
-        spare = discounts[np.minimum(total, 3)].sum() / total.sum() if total.any() else 1.0
-        # What a trusted text says itself is no evidence for it.
-        others = total[key] - own
-        seen = (others - discounts[np.minimum(others, 3)]) / max(1, trusted_pairs)
-        gain = n * np.log(seen * np.exp(np.concatenate(numbers("spelled")) / SPELLING_STEPS) + spare)
-        gains = pa.array(np.bincount(text, gain, texts[-1]), pa.float32())
+        spare = sum(discounts[k] * np.count_nonzero(total == k) for k in (1, 2)) + discounts[3] * np.count_nonzero(total > 2)
+        spare = spare / total.sum() if total.any() else 1.0
+        gains = np.zeros(texts[-1], np.float32)
+        for rows, pairs in steps:
+            text, n, own = counts(rows)
+            # What a trusted text says itself is no evidence for it.
+            others = total[key[pairs]] - own
+            seen = (others - discounts[np.minimum(others, 3)]) / max(1, trusted_pairs)
+            gain = n * np.log(seen * np.exp(np.concatenate(numbers("spelled", rows)) / SPELLING_STEPS) + spare)
+            first, last = texts[rows.start], texts[rows.stop]
+            gains[first:last] = np.bincount(text - first, gain, last - first)
         yield from pa.table({
             "block": shard["block"], "ids": shard["ids"], "pairs": shard["pairs"],
-            "gains": pa.ListArray.from_arrays(pa.array(texts, pa.int32()), gains),
+            "gains": pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pa.array(gains)),
         }).to_batches()
 
     return score
