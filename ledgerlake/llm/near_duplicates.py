@@ -213,7 +213,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     found = connected_components(links, "a", "b")
     found = cut_lineage(found.withColumnRenamed("node", "head"))
-    labelled = (
+    # Written once: the links below read it twice, and each reading would repeat its joins.
+    labelled = cut_lineage(
         shared.where("n > 2").join(found, "head", "left")
         .join(found.select(F.col("head").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
         .select("band", "value", "head", "words", "hub", F.coalesce("component", "head").alias("component"),
